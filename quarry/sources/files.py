@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Timestamps without a zone are written and read with full microsecond precision.
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header row and double-quote quoting.
 
@@ -19,7 +23,10 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     are inferred (an extra pass over the data, so declare a schema for big
     inputs).  A blank header cell becomes ``_c<N>``.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    reader = (
+        spark.read.option("header", True).option("quote", '"').option("escape", '"')
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
@@ -96,7 +103,7 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None, encoding:
         .option("quoteAll", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .csv(path)
     )
     return path
