@@ -304,7 +304,7 @@ def text_fallback_values(items: DataFrame, elements: DataFrame) -> DataFrame:
         inner,
         ["pos", "tag", "text", "attrs"],
     )
-    firsts = kids.groupBy("page_id", "s_pos").agg(
+    firsts = kids.groupBy(F.col("page_id").alias("_pid"), "s_pos").agg(
         _first_text(_tag("a"), trimmed_text(F.col("text"))).alias("_a"),
         _first_text(_tag("img"), trimmed_text(F.coalesce(F.col("attrs")["alt"], F.lit("")))).alias("_img"),
         _first_text(_tag("span"), trimmed_text(F.col("text"))).alias("_span"),
@@ -321,10 +321,9 @@ def text_fallback_values(items: DataFrame, elements: DataFrame) -> DataFrame:
         .otherwise(F.lit("N/A"))
     )
     return (
-        items.join(firsts, (items["page_id"] == firsts["page_id"]) & (items["pos"] == firsts["s_pos"]), "left")
-        .drop(firsts["page_id"])
+        items.join(firsts, (F.col("page_id") == F.col("_pid")) & (F.col("pos") == F.col("s_pos")), "left")
         .withColumn("value", value)
-        .drop("_a", "_img", "_span", "_has_a", "_has_img", "_has_span", "s_pos")
+        .drop("_pid", "_a", "_img", "_span", "_has_a", "_has_img", "_has_span", "s_pos")
     )
 
 
