@@ -167,6 +167,22 @@ def clean_for_hire_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_for_hire(read_table(spark, data_dir, "hire_trips"))
 
 
+def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read many monthly trip files as one table, merging schemas that differ between months.
+
+    A column missing from some months reads as null for their rows.
+    """
+    from quarry.sources.files import scan_parquet
+
+    merged = scan_parquet(spark, pattern, merge_schema=True)
+    return merged.select(
+        *[
+            (F.col(f.name) if f.name in merged.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in TAXI_TRIPS.fields
+        ]
+    )
+
+
 def cleaned_trips_csv_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV copy of the green cleaning job back with header and declared types."""
     out = run_dir(spark, "clean-green-csv")

@@ -61,6 +61,14 @@ def merge_count_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return sum_kv_lines(scan_text(spark, paths))
 
 
+def read_latin1_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Posts from headerless ISO-8859-1 CSV with the declared names and types."""
+    from quarry.sources.files import scan_csv_headerless
+    from quarry.sources.tables import TWEETS
+
+    return scan_csv_headerless(spark, path, TWEETS, encoding="ISO-8859-1")
+
+
 HEAD_TAIL_ORDER = ["target", "id", "text", "user", "date"]
 
 

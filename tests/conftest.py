@@ -1,110 +1,5 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB comparison helper."""
+"""Fixtures for the tests; the definitions live in helpers.py."""
 
-from __future__ import annotations
+from helpers import data_root, odd_dir, small_dir, spark
 
-import datetime as dt
-import decimal
-import math
-import os
-import tempfile
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-
-def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return _data_root()
-
-
-@pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return os.path.join(data_root, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(data_root, "odd")
-
-
-@pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("quarry-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-test-"))
-    yield session
-
-
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with every Parquet table of ``data_dir`` registered as a view."""
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')"
-            )
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
-    """Order-insensitive comparison with a relative tolerance for floating values."""
-    a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(r) for r in df.collect()]
-
-
-def compare_with_sql(df, data_dir: str, sql: str):
-    cols, actual = spark_rows(df)
-    dcols, expected = duck_rows(data_dir, sql)
-    assert cols == dcols, f"columns {cols} != {dcols}"
-    assert_same_rows(actual, expected)
+__all__ = ["data_root", "odd_dir", "small_dir", "spark"]

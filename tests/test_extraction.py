@@ -7,7 +7,7 @@ import os
 import html_reference as ref
 import numpy as np
 import pytest
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from quarry.operators import extraction as X
 from quarry.operators.html import page_elements, unique_pages
@@ -220,7 +220,7 @@ def test_player_profiles(spark, small_dir, tmp_path):
 
 
 def test_refetch_changes_matches_sql(spark, small_dir, odd_dir):
-    from conftest import compare_with_sql
+    from helpers import compare_with_sql
 
     for d in (small_dir, odd_dir, os.path.join(os.path.dirname(small_dir), "sf0.01")):
         compare_with_sql(S.page_refetch_changes(spark, d), d, S.PAGE_REFETCH_CHANGES_SQL)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import compare_with_sql
+from helpers import compare_with_sql
 
 from quarry.plans import retail as R
 

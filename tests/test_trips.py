@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, compare_with_sql, duck_rows, spark_rows
+from helpers import assert_same_rows, compare_with_sql, duck_rows, spark_rows
 
 from quarry.plans import trips as TR
 

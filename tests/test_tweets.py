@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import compare_with_sql, duck_rows
+from helpers import compare_with_sql, duck_rows
 
 from quarry.operators.text import sum_kv_lines, word_count
 from quarry.plans import tweets as TW
