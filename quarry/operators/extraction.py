@@ -3,10 +3,10 @@
 Each function takes an element table (``page_elements`` output holding at
 least the tags it needs) and returns tidy rows keyed by ``page_id`` and a
 document-order position.  Selection ("first div of class X", "descendants of
-that table", "later siblings") is expressed as joins on ``page_id`` with
-range conditions on ``pos``, windows per page and grouped minima, so the
-work is planned and distributed by Spark rather than done page by page in
-Python.
+that table", "later siblings") is expressed as equi-joins on ``page_id`` and
+element positions (a descendant is found through its ancestor list), windows
+per page and grouped minima, so the work is planned and distributed by Spark
+rather than done page by page in Python.
 """
 
 from __future__ import annotations
@@ -24,17 +24,16 @@ def _tag(tag: str) -> Column:
 
 
 def _descendants(outer: DataFrame, prefix: str, inner: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Rows of ``inner`` inside the subtree ``[prefix]pos, [prefix]end`` of ``outer``'s rows.
+    """Rows of ``inner`` inside the subtree of each row of ``outer`` (``[prefix]pos``).
 
     Returns ``outer``'s columns plus ``keep`` columns of the inner element.
+    The inner elements are expanded over their ancestor positions and
+    equi-joined on ``(page_id, ancestor)``, so the work grows with the number
+    of matches, not with the product of element counts of a page.
     """
     o = outer.alias("o")
-    i = inner.alias("i")
-    cond = (
-        (F.col("o.page_id") == F.col("i.page_id"))
-        & (F.col("i.pos") > F.col(f"o.{prefix}pos"))
-        & (F.col("i.pos") <= F.col(f"o.{prefix}end"))
-    )
+    i = inner.select("page_id", F.explode("ancestors").alias("_anc"), *keep).alias("i")
+    cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("i._anc") == F.col(f"o.{prefix}pos"))
     return o.join(i, cond, "inner").select("o.*", *[F.col(f"i.{k}") for k in keep])
 
 

@@ -5,10 +5,13 @@ standard lenient ``html.parser``.  The output is one row per element:
 
 ``page_id, pos, end, parent, depth, tag, elem_id, classes, attrs, text, strings``
 
-* ``pos`` is the element's 0-based pre-order (document) index in its page and
-  ``end`` the largest ``pos`` inside its subtree, so "d is a descendant of a"
-  is ``a.pos < d.pos <= a.end`` and every selector becomes a join or an
-  aggregate on ``page_id`` that Spark plans and distributes.
+* ``pos`` is the element's 0-based pre-order (document) index in its page,
+  ``end`` the largest ``pos`` inside its subtree and ``ancestors`` the
+  positions of all enclosing elements (as long as the nesting depth).  "d is
+  a descendant of a" is an equi-join of ``(page_id, a.pos)`` with the
+  exploded ``(page_id, d.ancestors)``, so selectors become joins and
+  aggregates that Spark plans and distributes, with work linear in the
+  number of elements rather than in pairs of elements per page.
 * ``text`` is all descendant text with entities decoded; ``strings`` are the
   text nodes in order.  Comments and script/style contents are neither
   elements nor text.
@@ -41,6 +44,7 @@ ELEMENT_SCHEMA = T.StructType(
         T.StructField("end", T.IntegerType()),
         T.StructField("parent", T.IntegerType()),
         T.StructField("depth", T.IntegerType()),
+        T.StructField("ancestors", T.ArrayType(T.IntegerType())),
         T.StructField("tag", T.StringType()),
         T.StructField("elem_id", T.StringType()),
         T.StructField("classes", T.ArrayType(T.StringType())),
@@ -96,6 +100,7 @@ class _ElementCollector(HTMLParser):
                 "end": pos,
                 "parent": self.stack[-1] if self.stack else -1,
                 "depth": len(self.stack),
+                "ancestors": list(self.stack),
                 "tag": tag,
                 "attrs": attr_map,
                 "t0": len(self.texts),
@@ -138,28 +143,41 @@ class _ElementCollector(HTMLParser):
             self._close_top()
 
 
-def parse_elements(html: str | None, tags: frozenset[str] | None = None) -> list[dict]:
-    """Parse one page into element records (pure Python; used inside tasks)."""
+def parse_elements(html: str | None, tags: frozenset[str] | None = None,
+                   classes: frozenset[str] | None = None, ids: frozenset[str] | None = None) -> list[dict]:
+    """Parse one page into element records (pure Python; used inside tasks).
+
+    With no filter every element is returned; otherwise an element is kept
+    when its tag is in ``tags``, one of its class tokens is in ``classes`` or
+    its id is in ``ids``.
+    """
     collector = _ElementCollector()
     if html:
         collector.feed(html)
     collector.finish()
     texts = collector.texts
+    filtered = tags is not None or classes is not None or ids is not None
     out = []
     for el in collector.elements:
-        if tags is not None and el["tag"] not in tags:
+        attrs = el["attrs"]
+        class_list = _split_classes(attrs.get("class"))
+        if filtered and not (
+            (tags is not None and el["tag"] in tags)
+            or (classes is not None and not classes.isdisjoint(class_list))
+            or (ids is not None and attrs.get("id") in ids)
+        ):
             continue
         strings = texts[el["t0"] : el["t1"]]
-        attrs = el["attrs"]
         out.append(
             {
                 "pos": el["pos"],
                 "end": el["end"],
                 "parent": el["parent"],
                 "depth": el["depth"],
+                "ancestors": el["ancestors"],
                 "tag": el["tag"],
                 "elem_id": attrs.get("id"),
-                "classes": _split_classes(attrs.get("class")),
+                "classes": class_list,
                 "attrs": attrs,
                 "text": "".join(strings),
                 "strings": list(strings),
@@ -168,7 +186,7 @@ def parse_elements(html: str | None, tags: frozenset[str] | None = None) -> list
     return out
 
 
-def _parse_batches(tags: frozenset[str] | None):
+def _parse_batches(tags: frozenset[str] | None, classes: frozenset[str] | None, ids: frozenset[str] | None):
     columns = [f.name for f in ELEMENT_SCHEMA.fields]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,14 +194,14 @@ def _parse_batches(tags: frozenset[str] | None):
             rows: list[dict] = []
             for page_id, html in zip(batch["page_id"], batch["html"]):
                 try:
-                    for el in parse_elements(html, tags):
+                    for el in parse_elements(html, tags, classes, ids):
                         el["page_id"] = int(page_id)
                         rows.append(el)
                 except Exception as exc:  # a broken page is reported, not fatal
                     rows.append(
                         {
                             "page_id": int(page_id), "pos": -1, "end": -1, "parent": -1,
-                            "depth": 0, "tag": ERROR_TAG, "elem_id": None, "classes": [],
+                            "depth": 0, "ancestors": [], "tag": ERROR_TAG, "elem_id": None, "classes": [],
                             "attrs": {}, "text": f"{type(exc).__name__}: {exc}", "strings": [],
                         }
                     )
@@ -198,21 +216,36 @@ def unique_pages(pages: DataFrame) -> DataFrame:
 
     The de-duplication is an aggregate with a map-side partial step, so a page
     copied many times is collapsed before the shuffle and cannot skew a task.
+    Parsing is CPU-bound Python, so the distinct pages are then dealt
+    round-robin over at least as many tasks as the scan had (at least one per
+    core), instead of the few large partitions adaptive execution would
+    coalesce the small de-duplicated table into.
     """
-    return pages.select("page_id", "html").dropDuplicates(["page_id"])
+    distinct = pages.select("page_id", "html").dropDuplicates(["page_id"])
+    spark = pages.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, pages.rdd.getNumPartitions())
+    return distinct.repartition(tasks)
 
 
-def page_elements(pages: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
+def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes: Iterable[str] | None = None,
+                  ids: Iterable[str] | None = None) -> DataFrame:
     """The element table of ``pages`` (columns ``page_id`` and ``html``).
 
-    ``tags`` limits the output to the element names a job needs; positions
-    and subtree ranges still count every element, so they are comparable
-    across calls.  Pass pages already reduced with :func:`unique_pages`.
+    ``tags``, ``classes`` and ``ids`` limit the output to the elements a job
+    needs (an element is kept if it matches any of them); positions,
+    subtree ranges and ancestor lists still count every element, so they are
+    comparable across calls.  Pass pages already reduced with
+    :func:`unique_pages`.
     """
-    wanted = frozenset(t.lower() for t in tags) if tags is not None else None
-    if wanted is not None:
-        wanted = wanted | {ERROR_TAG}
-    return pages.select("page_id", "html").mapInPandas(_parse_batches(wanted), ELEMENT_SCHEMA)
+    def frozen(values: Iterable[str] | None) -> frozenset[str] | None:
+        return frozenset(values) if values is not None else None
+
+    wanted_tags = frozenset(t.lower() for t in tags) if tags is not None else None
+    if wanted_tags is None and (classes is not None or ids is not None):
+        wanted_tags = frozenset()
+    return pages.select("page_id", "html").mapInPandas(
+        _parse_batches(wanted_tags, frozen(classes), frozen(ids)), ELEMENT_SCHEMA
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -239,18 +272,15 @@ def trimmed_text(text: Column | str = "text") -> Column:
 def within(outer: DataFrame, inner: DataFrame, outer_prefix: str = "o_") -> DataFrame:
     """Pairs (outer element, descendant element) on the same page.
 
-    ``outer`` must carry ``page_id``, ``{prefix}pos`` and ``{prefix}end``; the
-    join is an equi-join on page_id with a range condition, so each page only
-    meets its own elements.
+    ``outer`` must carry ``page_id`` and ``{prefix}pos``; ``inner`` is an
+    element table.  Each inner element is expanded over its ancestors and
+    joined on ``(page_id, ancestor = outer pos)``: an equi-join whose size is
+    the number of matches, never every pair of elements of a page.
     """
     o = outer.alias("o")
-    i = inner.alias("i")
-    cond = (
-        (F.col("o.page_id") == F.col("i.page_id"))
-        & (F.col("i.pos") > F.col(f"o.{outer_prefix}pos"))
-        & (F.col("i.pos") <= F.col(f"o.{outer_prefix}end"))
-    )
-    return o.join(i, cond, "inner").drop(F.col("i.page_id"))
+    i = inner.withColumn("_anc", F.explode("ancestors")).alias("i")
+    cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("i._anc") == F.col(f"o.{outer_prefix}pos"))
+    return o.join(i, cond, "inner").drop(F.col("i.page_id")).drop("_anc")
 
 
 def first_per_page(elements: DataFrame, prefix: str, *extra: str) -> DataFrame:

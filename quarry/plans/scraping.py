@@ -72,17 +72,19 @@ def html_table_colspan(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_ragged(page_elements(_pages(spark, data_dir), TABLE_TAGS), "box", colspan=True)
 
 
-RECORD_TAGS = None  # field elements may be of any tag
+RECORD_CLASSES = ["match-row"] + [token for _, token in MATCH_FIELDS]
 
 
 def html_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One match record per ``div.match-row`` inside ``#player-matches``; missing fields are N/A."""
-    return records(page_elements(_pages(spark, data_dir), RECORD_TAGS), "player-matches", "match-row", MATCH_FIELDS)
+    elements = page_elements(_pages(spark, data_dir), classes=RECORD_CLASSES, ids=["player-matches"])
+    return records(elements, "player-matches", "match-row", MATCH_FIELDS)
 
 
 def html_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category, rank and description of every ``a.qf-link`` card, with incomplete cards reported."""
-    return cards(page_elements(_pages(spark, data_dir), ["a", "h3", "span", "p"]), "a", "qf-link", CARD_FIELDS)
+    classes = ["qf-link"] + [token for _, _, token in CARD_FIELDS]
+    return cards(page_elements(_pages(spark, data_dir), classes=classes), "a", "qf-link", CARD_FIELDS)
 
 
 FACT_TAGS = ["div", "span", "a", "img"]
@@ -100,11 +102,12 @@ def html_definition_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return definition_list(page_elements(_pages(spark, data_dir), ["dt", "dd"]))
 
 
-SECTION_TAGS = None  # attribute and level elements may be of any tag
+SECTION_TAGS = ["div", "h3", "li"]
+SECTION_CLASSES = ["attr", "lvl"]
 
 
 def html_section_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = section_items(page_elements(_pages(spark, data_dir), SECTION_TAGS))
+    items = section_items(page_elements(_pages(spark, data_dir), SECTION_TAGS, SECTION_CLASSES))
     return items.select("page_id", "section", "idx", "attribute", "level")
 
 
@@ -116,8 +119,13 @@ def scrape_profiles(spark: SparkSession, pages: DataFrame, out_dir: str) -> tupl
     ``(profiles, failures)``: one profile row per page holding an
     ``info-table`` box, and the pages whose HTML could not be parsed.
     """
-    unique = pages.select("page_id", "url", "html").dropDuplicates(["page_id"])
-    elements = page_elements(unique.select("page_id", "html"))
+    unique = unique_pages(pages)
+    elements = page_elements(
+        unique,
+        sorted({*FACT_TAGS, "dt", "dd", *SECTION_TAGS}),
+        sorted({*RECORD_CLASSES, *SECTION_CLASSES}),
+        ["player-matches"],
+    )
     elements = elements.persist()  # four extractors share one parse of each page
 
     facts = key_values(elements)
@@ -138,7 +146,8 @@ def scrape_profiles(spark: SparkSession, pages: DataFrame, out_dir: str) -> tupl
     )
     boxes_path = write_parquet(boxes, f"{out_dir}/profile_pages")
     elements.unpersist()
-    profiles_base = spark.read.parquet(boxes_path).join(unique.select("page_id", "url"), "page_id")
+    urls = pages.select("page_id", "url").dropDuplicates(["page_id"])
+    profiles_base = spark.read.parquet(boxes_path).join(urls, "page_id")
 
     facts_t = spark.read.parquet(facts_path)
     fact_map = (

@@ -234,9 +234,22 @@ def score_posts(model, posts: DataFrame) -> DataFrame:
     )
 
 
+def train_and_save(posts: DataFrame, path: str):
+    """Fit the label model and store it at ``path``; return the stored copy.
+
+    Scoring uses the model loaded back from storage, as a separate scoring
+    job would; the loaded copy carries no training summary, so nothing tied
+    to the training session travels with the scoring tasks.
+    """
+    from pyspark.ml import PipelineModel
+
+    sentiment_model(posts).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts with ``id % 5 != 0`` and score the held-out fifth."""
     posts = _tweets(spark, data_dir)
     held_out = F.col("id") % 5 == 0
-    model = sentiment_model(posts.filter(~held_out))
+    model = train_and_save(posts.filter(~held_out), f"{run_dir(spark, 'sentiment-model')}/model")
     return score_posts(model, posts.filter(held_out))

@@ -41,6 +41,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("quarry-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -224,3 +224,37 @@ def test_refetch_changes_matches_sql(spark, small_dir, odd_dir):
 
     for d in (small_dir, odd_dir, os.path.join(os.path.dirname(small_dir), "sf0.01")):
         compare_with_sql(S.page_refetch_changes(spark, d), d, S.PAGE_REFETCH_CHANGES_SQL)
+
+
+def test_region_top_nations_known_values(spark, small_dir):
+    got = {r.region: r.top3_mean for r in IND.region_top_nations_by_order_value(spark, small_dir).collect()}
+    assert got == {
+        "AFRICA": 18612569.07,
+        "AMERICA": 21329609.56,
+        "ASIA": 18010559.85,
+        "EUROPE": 14709776.88,
+        "MIDDLE EAST": 18700453.68,
+    }
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_filtered_parse_gives_same_results(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    pages = unique_pages(read_table(spark, data_dir, "web_pages"))
+    full = page_elements(pages).cache()
+    pairs = [
+        (S.html_records, X.records(full, "player-matches", "match-row", S.MATCH_FIELDS)),
+        (S.html_cards, X.cards(full, "a", "qf-link", S.CARD_FIELDS)),
+        (S.html_key_values, X.key_values(full)),
+        (S.html_text_fallback, X.text_fallback(full)),
+        (S.html_definition_list, X.definition_list(full)),
+        (S.html_section_items, X.section_items(full).select("page_id", "section", "idx", "attribute", "level")),
+        (S.html_table_ragged, X.table_ragged(full, "box")),
+        (S.html_table_colspan, X.table_ragged(full, "box", colspan=True)),
+        (S.html_table_with_header, X.table_with_header(full, "box")),
+        (S.html_element_census, X.element_census(full, "div")),
+    ]
+    for job, expected in pairs:
+        got = job(spark, data_dir)
+        assert got.columns == expected.columns, job.__name__
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
