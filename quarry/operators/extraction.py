@@ -29,10 +29,14 @@ def _descendants(outer: DataFrame, prefix: str, inner: DataFrame, keep: Sequence
     Returns ``outer``'s columns plus ``keep`` columns of the inner element.
     The inner elements are expanded over their ancestor positions and
     equi-joined on ``(page_id, ancestor)``, so the work grows with the number
-    of matches, not with the product of element counts of a page.
+    of matches, not with the product of element counts of a page.  Inner
+    elements of pages without any outer row are dropped by a semi-join
+    before they are expanded and shuffled.
     """
     o = outer.alias("o")
-    i = inner.select("page_id", F.explode("ancestors").alias("_anc"), *keep).alias("i")
+    pages = outer.select(F.col("page_id").alias("_pid")).distinct()
+    relevant = inner.join(pages, F.col("page_id") == F.col("_pid"), "left_semi")
+    i = relevant.select("page_id", F.explode("ancestors").alias("_anc"), *keep).alias("i")
     cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("i._anc") == F.col(f"o.{prefix}pos"))
     return o.join(i, cond, "inner").select("o.*", *[F.col(f"i.{k}") for k in keep])
 

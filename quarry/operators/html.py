@@ -248,6 +248,20 @@ def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes:
     )
 
 
+def staged_elements(pages: DataFrame, path: str, tags: Iterable[str] | None = None,
+                    classes: Iterable[str] | None = None, ids: Iterable[str] | None = None) -> DataFrame:
+    """Parse ``pages`` once, write the element table to ``path`` and read it back.
+
+    Extractors reference the element table several times; without this
+    step each reference would parse every page again.  The written table
+    (in shared storage) also cuts the lineage, so a lost executor costs a
+    re-read, not a re-parse, and the reader gets exact size statistics for
+    join planning.
+    """
+    page_elements(unique_pages(pages), tags, classes, ids).write.mode("overwrite").parquet(path)
+    return pages.sparkSession.read.schema(ELEMENT_SCHEMA).parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Column helpers over the element table
 

@@ -22,7 +22,7 @@ from quarry.operators.extraction import (
     table_with_header,
     text_fallback,
 )
-from quarry.operators.html import ERROR_TAG, page_elements, unique_pages
+from quarry.operators.html import ERROR_TAG, staged_elements, unique_pages
 from quarry.session import run_dir
 from quarry.sources.files import write_parquet
 from quarry.sources.tables import read_table
@@ -42,34 +42,37 @@ CARD_FIELDS = [
 ]
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_pages(read_table(spark, data_dir, "web_pages"))
+def _elements(spark: SparkSession, data_dir: str, job: str, tags=None, classes=None, ids=None) -> DataFrame:
+    """The element table of the distinct pages, parsed once and staged in the job's run folder."""
+    pages = read_table(spark, data_dir, "web_pages")
+    return staged_elements(pages, f"{run_dir(spark, job)}/elements", tags, classes, ids)
 
 
 def html_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ``div`` with class token ``ad`` on every page; pages without one are reported."""
-    pages = _pages(spark, data_dir)
-    return first_match(pages, page_elements(pages, ["div"]), "div", cls="ad")
+    page_ids = read_table(spark, data_dir, "web_pages").select("page_id").distinct()
+    elements = _elements(spark, data_dir, "first-match", ["div"])
+    return first_match(page_ids, elements, "div", cls="ad")
 
 
 def html_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every div of every page with its index, class list and the page's div count."""
-    return element_census(page_elements(_pages(spark, data_dir), ["div"]), "div")
+    return element_census(_elements(spark, data_dir, "element-census", ["div"]), "div")
 
 
 TABLE_TAGS = ["div", "table", "tbody", "tr", "td", "th"]
 
 
 def html_table_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_with_header(page_elements(_pages(spark, data_dir), TABLE_TAGS), "box")
+    return table_with_header(_elements(spark, data_dir, "table-with-header", TABLE_TAGS), "box")
 
 
 def html_table_ragged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_ragged(page_elements(_pages(spark, data_dir), TABLE_TAGS), "box", colspan=False)
+    return table_ragged(_elements(spark, data_dir, "table-ragged", TABLE_TAGS), "box", colspan=False)
 
 
 def html_table_colspan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_ragged(page_elements(_pages(spark, data_dir), TABLE_TAGS), "box", colspan=True)
+    return table_ragged(_elements(spark, data_dir, "table-colspan", TABLE_TAGS), "box", colspan=True)
 
 
 RECORD_CLASSES = ["match-row"] + [token for _, token in MATCH_FIELDS]
@@ -77,29 +80,29 @@ RECORD_CLASSES = ["match-row"] + [token for _, token in MATCH_FIELDS]
 
 def html_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One match record per ``div.match-row`` inside ``#player-matches``; missing fields are N/A."""
-    elements = page_elements(_pages(spark, data_dir), classes=RECORD_CLASSES, ids=["player-matches"])
+    elements = _elements(spark, data_dir, "records", classes=RECORD_CLASSES, ids=["player-matches"])
     return records(elements, "player-matches", "match-row", MATCH_FIELDS)
 
 
 def html_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category, rank and description of every ``a.qf-link`` card, with incomplete cards reported."""
     classes = ["qf-link"] + [token for _, _, token in CARD_FIELDS]
-    return cards(page_elements(_pages(spark, data_dir), classes=classes), "a", "qf-link", CARD_FIELDS)
+    return cards(_elements(spark, data_dir, "cards", classes=classes), "a", "qf-link", CARD_FIELDS)
 
 
 FACT_TAGS = ["div", "span", "a", "img"]
 
 
 def html_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_values(page_elements(_pages(spark, data_dir), FACT_TAGS))
+    return key_values(_elements(spark, data_dir, "key-values", FACT_TAGS))
 
 
 def html_text_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_fallback(page_elements(_pages(spark, data_dir), FACT_TAGS))
+    return text_fallback(_elements(spark, data_dir, "text-fallback", FACT_TAGS))
 
 
 def html_definition_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return definition_list(page_elements(_pages(spark, data_dir), ["dt", "dd"]))
+    return definition_list(_elements(spark, data_dir, "definition-list", ["dt", "dd"]))
 
 
 SECTION_TAGS = ["div", "h3", "li"]
@@ -107,26 +110,25 @@ SECTION_CLASSES = ["attr", "lvl"]
 
 
 def html_section_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = section_items(page_elements(_pages(spark, data_dir), SECTION_TAGS, SECTION_CLASSES))
+    items = section_items(_elements(spark, data_dir, "section-items", SECTION_TAGS, SECTION_CLASSES))
     return items.select("page_id", "section", "idx", "attribute", "level")
 
 
 def scrape_profiles(spark: SparkSession, pages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Whole profile-scraping job over ``pages`` (``page_id, url, html``).
 
-    Parses each page once, writes the facts, positions, match records and
+    Parses each page once (the element table is staged under ``out_dir``), writes the facts, positions, match records and
     section items as four Parquet tables keyed by ``page_id``, and returns
     ``(profiles, failures)``: one profile row per page holding an
     ``info-table`` box, and the pages whose HTML could not be parsed.
     """
-    unique = unique_pages(pages)
-    elements = page_elements(
-        unique,
+    elements = staged_elements(
+        pages,
+        f"{out_dir}/elements",
         sorted({*FACT_TAGS, "dt", "dd", *SECTION_TAGS}),
         sorted({*RECORD_CLASSES, *SECTION_CLASSES}),
         ["player-matches"],
     )
-    elements = elements.persist()  # four extractors share one parse of each page
 
     facts = key_values(elements)
     positions = definition_list(elements)
@@ -145,7 +147,6 @@ def scrape_profiles(spark: SparkSession, pages: DataFrame, out_dir: str) -> tupl
         .select("page_id").distinct()
     )
     boxes_path = write_parquet(boxes, f"{out_dir}/profile_pages")
-    elements.unpersist()
     urls = pages.select("page_id", "url").dropDuplicates(["page_id"])
     profiles_base = spark.read.parquet(boxes_path).join(urls, "page_id")
 

@@ -55,7 +55,7 @@ def scan_json(
     spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False
 ) -> DataFrame:
     """JSON Lines, or (``multiline=True``) files holding one JSON array of records."""
-    reader = spark.read.option("multiLine", multiline)
+    reader = spark.read.option("multiLine", multiline).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -85,7 +85,13 @@ def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) ->
 
 def write_json(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with UTF-8 JSON Lines (splittable, unlike one array)."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").option("ignoreNullFields", False).json(path)
+    (
+        df.write.mode("overwrite")
+        .option("encoding", "UTF-8")
+        .option("ignoreNullFields", False)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .json(path)
+    )
     return path
 
 

@@ -57,7 +57,9 @@ def _local_pages(pages_df):
 @pytest.fixture(scope="module", params=["small", "odd", "edge"])
 def page_set(request, spark, small_dir, odd_dir):
     pages = _pages_from(spark, request.param, small_dir, odd_dir)
-    return pages, page_elements(pages).cache(), _local_pages(pages)
+    elements = page_elements(pages).cache()
+    yield pages, elements, _local_pages(pages)
+    elements.unpersist()
 
 
 def test_first_match(page_set):
@@ -183,12 +185,12 @@ def test_golden_rounding(spark):
     assert got == [30337.16, 587.22, 374.6, 0.3, 0.07, None, None, None]
 
 
-def test_raw_stage_roundtrip(spark, small_dir):
+def test_raw_stage_roundtrip(spark, small_dir, tmp_path):
     out = IND.indicator_raw_stage_roundtrip(spark, small_dir)
     by_format = {}
     for r in out.collect():
         by_format.setdefault(r.format, []).append((r.page_id, r.row_pos, r.country, r.gdp_raw))
-    staged = [tuple(r) for r in IND.extract_raw(read_table(spark, small_dir, "web_pages")).collect()]
+    staged = [tuple(r) for r in IND.extract_raw(read_table(spark, small_dir, "web_pages"), str(tmp_path)).collect()]
     assert set(by_format) == {"array", "lines"}
     for rows in by_format.values():
         assert_same_rows(rows, staged)
@@ -258,3 +260,4 @@ def test_filtered_parse_gives_same_results(spark, small_dir, odd_dir, which):
         got = job(spark, data_dir)
         assert got.columns == expected.columns, job.__name__
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    full.unpersist()
