@@ -200,23 +200,23 @@ def tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_model(posts: DataFrame, num_features: int = 1 << 18):
-    """Train a label model on post words: hashed term counts, IDF weights, logistic regression.
+    """Train a label model on post words: hashed term counts and multinomial Naive Bayes.
 
-    Returns the fitted pipeline; ``score_posts`` applies it.  Training is
-    Spark ML's distributed optimizer; features never leave the executors.
+    Training is a single distributed pass that sums term counts per label,
+    so its cost grows linearly with the corpus; ``score_posts`` applies the
+    fitted pipeline.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF
 
     prepared = posts.select(
         F.transform(tokenize("text"), lambda t: F.lower(t)).alias("words"),
         (F.col("target") == 4).cast("double").alias("label"),
     )
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ])
     return pipeline.fit(prepared)
 
@@ -234,22 +234,9 @@ def score_posts(model, posts: DataFrame) -> DataFrame:
     )
 
 
-def train_and_save(posts: DataFrame, path: str):
-    """Fit the label model and store it at ``path``; return the stored copy.
-
-    Scoring uses the model loaded back from storage, as a separate scoring
-    job would; the loaded copy carries no training summary, so nothing tied
-    to the training session travels with the scoring tasks.
-    """
-    from pyspark.ml import PipelineModel
-
-    sentiment_model(posts).write().overwrite().save(path)
-    return PipelineModel.load(path)
-
-
 def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts with ``id % 5 != 0`` and score the held-out fifth."""
     posts = _tweets(spark, data_dir)
     held_out = F.col("id") % 5 == 0
-    model = train_and_save(posts.filter(~held_out), f"{run_dir(spark, 'sentiment-model')}/model")
+    model = sentiment_model(posts.filter(~held_out))
     return score_posts(model, posts.filter(held_out))
