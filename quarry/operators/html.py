@@ -283,20 +283,6 @@ def trimmed_text(text: Column | str = "text") -> Column:
     return trim_ws(F.col(text) if isinstance(text, str) else text)
 
 
-def within(outer: DataFrame, inner: DataFrame, outer_prefix: str = "o_") -> DataFrame:
-    """Pairs (outer element, descendant element) on the same page.
-
-    ``outer`` must carry ``page_id`` and ``{prefix}pos``; ``inner`` is an
-    element table.  Each inner element is expanded over its ancestors and
-    joined on ``(page_id, ancestor = outer pos)``: an equi-join whose size is
-    the number of matches, never every pair of elements of a page.
-    """
-    o = outer.alias("o")
-    i = inner.withColumn("_anc", F.explode("ancestors")).alias("i")
-    cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("i._anc") == F.col(f"o.{outer_prefix}pos"))
-    return o.join(i, cond, "inner").drop(F.col("i.page_id")).drop("_anc")
-
-
 def first_per_page(elements: DataFrame, prefix: str, *extra: str) -> DataFrame:
     """The first element (lowest ``pos``) of each page, columns renamed with ``prefix``.
 

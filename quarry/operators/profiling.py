@@ -4,8 +4,9 @@ Every operator reads its input once per pass and computes all columns in
 that pass (one aggregate with an expression per column, or one long-form
 table keyed by column name), so the number of scans does not grow with the
 number of columns.  Quantiles are exact without holding a column in one
-task's memory: values are range-sorted across the cluster and only the
-rows at the needed ranks are kept.
+task's memory: rows are counted per distinct value, the distinct values are
+range-sorted across the cluster with a running total, and only the values
+at the needed ranks are kept.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import with_position
+from quarry.operators.relational import with_running_total
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -63,26 +64,29 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], name_col: str = "co
                     value_col: str = "value") -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks, per column.
 
-    For ``n`` non-null values the quantile ``p`` sits at 0-based position
-    ``p * (n - 1)`` of the sorted values.  Positions come from one
-    distributed range sort over ``(column, value)``; only the rows at the two
-    ranks around each position survive, so memory never depends on how many
-    distinct values a column has.  Output: ``column_name, p, q``.
+    For ``n`` non-null values the quantile ``p`` sits at 0-based rank
+    ``p * (n - 1)`` of the sorted values.  Rows are first counted per
+    distinct value (a partial aggregate, so a value repeated in a third of
+    all rows becomes one row), then a distributed running total over the
+    distinct values gives each value its range of ranks; the few wanted
+    ranks are broadcast and matched against those ranges.  No task ever
+    holds a whole column.  Output: ``column_name, p, q``.
     """
-    vals = long.filter(F.col(value_col).isNotNull()).select(name_col, value_col)
-    counts = vals.groupBy(name_col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (
+        long.filter(F.col(value_col).isNotNull())
+        .groupBy(name_col, value_col)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranged = with_running_total(counts, [F.col(name_col).asc(), F.col(value_col).asc()], "_c", "_upto")
+    totals = counts.groupBy(name_col).agg(F.sum("_c").alias("_n"))
     w_cum = Window.orderBy(name_col).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(name_col, "_n", F.coalesce(F.sum("_n").over(w_cum), F.lit(0)).alias("_start"))
-    ranked = with_position(vals, [F.col(name_col).asc(), F.col(value_col).asc()], "_gpos")
+    starts = totals.select(name_col, "_n", F.coalesce(F.sum("_n").over(w_cum), F.lit(0)).alias("_start"))
     wanted = starts.select(
         name_col,
         "_start",
         F.explode(
             F.array(*[
-                F.struct(
-                    F.lit(float(p)).alias("p"),
-                    (F.lit(float(p)) * (F.col("_n") - 1)).alias("_at"),
-                )
+                F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_at"))
                 for p in probs
             ])
         ).alias("_w"),
@@ -93,13 +97,21 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], name_col: str = "co
         (F.col("_start") + F.floor(F.col("_w._at"))).cast("bigint").alias("_lo"),
         (F.col("_start") + F.ceil(F.col("_w._at"))).cast("bigint").alias("_hi"),
     )
-    needed = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_gpos")).distinct()
-    picked = ranked.join(F.broadcast(needed), "_gpos").select("_gpos", value_col)
-    lo = picked.select(F.col("_gpos").alias("_lo"), F.col(value_col).alias("_vlo"))
-    hi = picked.select(F.col("_gpos").alias("_hi"), F.col(value_col).alias("_vhi"))
+    ranks = wanted.select(F.col(name_col).alias("_rn"), F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    ranged = ranged.select(F.col(name_col).alias("_vn"), F.col(value_col).alias("_v"), "_c", "_upto")
+    # A distinct value covers global ranks [_upto - _c, _upto - 1].
+    hits = ranged.join(
+        F.broadcast(ranks),  # columns x probabilities x 2 rows
+        (F.col("_vn") == F.col("_rn"))
+        & (F.col("_rank") >= F.col("_upto") - F.col("_c"))
+        & (F.col("_rank") < F.col("_upto")),
+    ).select("_rn", "_rank", "_v")
+    lo = hits.select(F.col("_rn").alias("_ln"), F.col("_rank").alias("_lr"), F.col("_v").alias("_vlo"))
+    hi = hits.select(F.col("_rn").alias("_hn"), F.col("_rank").alias("_hr"), F.col("_v").alias("_vhi"))
     frac = F.col("_at") - F.floor(F.col("_at"))
     return (
-        wanted.join(lo, "_lo").join(hi, "_hi")
+        wanted.join(lo, (F.col(name_col) == F.col("_ln")) & (F.col("_lo") == F.col("_lr")))
+        .join(hi, (F.col(name_col) == F.col("_hn")) & (F.col("_hi") == F.col("_hr")))
         .select(name_col, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("q"))
     )
 

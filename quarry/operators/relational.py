@@ -53,15 +53,22 @@ def lookup_misses(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> Data
     return df.join(right, df[key] == right["_lookup_key"], "left_anti")
 
 
-def not_in_sql(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """SQL NOT IN (subquery), planned by Spark as a null-aware anti join."""
-    spark = df.sparkSession
-    left_name = f"_not_in_left_{id(df)}"
-    right_name = f"_not_in_right_{id(other)}"
-    df.createOrReplaceTempView(left_name)
-    other.createOrReplaceTempView(right_name)
-    return spark.sql(
-        f"SELECT * FROM {left_name} WHERE `{key}` NOT IN (SELECT `{other_key}` FROM {right_name})"
+def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """``key NOT IN (SELECT other_key FROM other)`` with SQL's three-valued logic.
+
+    A hash anti join on the non-null keys plus one broadcast row of subquery
+    statistics: a null in the subquery empties the result, an empty subquery
+    keeps every row (null keys included), and otherwise a null key is dropped.
+    Unlike Spark's null-aware anti join this needs no broadcast of the
+    subquery itself, so it scales with both sides.
+    """
+    sub = other.select(F.col(other_key).alias("_k"))
+    stats = sub.agg(F.count(F.lit(1)).alias("_n"), F.count("_k").alias("_nn"))
+    anti = df.join(sub.filter(F.col("_k").isNotNull()), df[key] == F.col("_k"), "left_anti")
+    return (
+        anti.crossJoin(F.broadcast(stats))  # one-row side
+        .filter((F.col("_n") == 0) | ((F.col("_nn") == F.col("_n")) & F.col(key).isNotNull()))
+        .drop("_n", "_nn")
     )
 
 
@@ -134,9 +141,8 @@ def positional_slice(df: DataFrame, order: Sequence[Column], start: int, stop: i
                      pos_col: str = "position") -> DataFrame:
     """Rows at 0-based positions ``[start, stop)`` of ``df`` sorted by ``order``.
 
-    ``order`` must be total.  Positions come from a distributed range sort
-    and per-partition offsets (``zipWithIndex`` semantics expressed with a
-    window over partition ids), so no single task sees the whole table.
+    ``order`` must be total.  Positions come from :func:`with_position`, so
+    no single task sees the whole table.
     """
     indexed = with_position(df, order, pos_col)
     cond = F.col(pos_col) >= start
@@ -168,3 +174,28 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "positi
         .withColumn(pos_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
         .drop("_part", "_rn", "_off")
     )
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, out_col: str = "running_total") -> DataFrame:
+    """Add the inclusive running total of ``weight`` over the total order ``order``.
+
+    Like :func:`with_position` but weighted: the table is range-partitioned
+    and sorted, each partition computes its own running sums, and a small
+    table of per-partition totals (one row per partition) supplies the
+    offsets, which are broadcast back.
+    """
+    ranged = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    w_in = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn("_cum", F.sum(weight).over(w_in))
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_pt"))
+    w_cum = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_pt").over(w_cum), F.lit(0)).alias("_off"))
+    return (
+        within.join(F.broadcast(offsets), "_part")
+        .withColumn(out_col, F.col("_off") + F.col("_cum"))
+        .drop("_part", "_cum", "_off")
+    )

@@ -34,6 +34,7 @@ from quarry.operators.changes import (
 )
 from quarry.operators.relational import (
     bounded_broadcast,
+    not_in,
     semi_join_exists,
     semi_join_in,
     with_any_all,
@@ -315,25 +316,6 @@ WHERE customer_id NOT IN (SELECT customer_id FROM shop_orders)
 """
 
 
-def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """``key NOT IN (SELECT other_key FROM other)`` with SQL's three-valued logic.
-
-    A hash anti join on the non-null keys plus one broadcast row of subquery
-    statistics: a null in the subquery empties the result, an empty subquery
-    keeps every row (null keys included), and otherwise a null key is dropped.
-    Unlike Spark's null-aware anti join this needs no broadcast of the
-    subquery itself, so it scales with both sides.
-    """
-    sub = other.select(F.col(other_key).alias("_k"))
-    stats = sub.agg(F.count(F.lit(1)).alias("_n"), F.count("_k").alias("_nn"))
-    anti = df.join(sub.filter(F.col("_k").isNotNull()), df[key] == F.col("_k"), "left_anti")
-    return (
-        anti.crossJoin(F.broadcast(stats))  # one-row side
-        .filter((F.col("_n") == 0) | ((F.col("_nn") == F.col("_n")) & F.col(key).isNotNull()))
-        .drop("_n", "_nn")
-    )
-
-
 def customers_not_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _t(spark, data_dir, "shop_customers").select("customer_id", "customer_name")
     o = _t(spark, data_dir, "shop_orders")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import compare_with_sql
 
+from quarry.operators.relational import not_in
 from quarry.plans import retail as R
 
 CASES = [
@@ -56,9 +57,9 @@ def test_not_in_three_valued(spark):
     no_null = spark.createDataFrame([(1,)], "k bigint")
     with_null = spark.createDataFrame([(1,), (None,)], "k bigint")
     empty = spark.createDataFrame([], "k bigint")
-    assert sorted(r.k for r in R.not_in(left, "k", no_null, "k").collect()) == [2]
-    assert R.not_in(left, "k", with_null, "k").count() == 0
-    assert R.not_in(left, "k", empty, "k").count() == 3
+    assert sorted(r.k for r in not_in(left, "k", no_null, "k").collect()) == [2]
+    assert not_in(left, "k", with_null, "k").count() == 0
+    assert not_in(left, "k", empty, "k").count() == 3
 
 
 def test_assign_keys_respects_high_water(spark):
