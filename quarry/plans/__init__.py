@@ -1,0 +1,8 @@
+"""Whole jobs, each a function ``(spark, table_folder) -> DataFrame``.
+
+* ``indicator`` - country indicator lists on fetched pages -> enriched table and reports
+* ``retail``    - queries and table changes on the shop tables
+* ``trips``     - trip cleaning, metrics, weather, profiling
+* ``tweets``    - word counts, samples, sentiment scoring and a label model
+* ``scraping``  - page element queries and the player-profile scrape
+"""

@@ -757,3 +757,80 @@ TRIPS_PROFILE_SCHEMA_SQL = " UNION ALL ".join(
     f"count({c}) AS non_null FROM taxi_trips"
     for i, c in enumerate(TRIP_COLUMNS)
 )
+
+
+# ---------------------------------------------------------------------------
+# Flows between boroughs and for-hire activity per base
+
+TRIP_ZONE_FLOWS_SQL = f"""
+WITH t AS (
+  SELECT CAST(pickup_at AS DATE) AS trip_date, pu_location_id, do_location_id, total_amount,
+         CAST(trunc((epoch_us(dropoff_at) - epoch_us(pickup_at)) / 1000000) AS BIGINT) / 60.0 AS duration_min
+  FROM taxi_trips WHERE ({_GREEN_WHERE_SQL}) OR ({_YELLOW_WHERE_SQL}))
+SELECT t.trip_date, pz.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS trips,
+       sum(t.total_amount) AS total_revenue, avg(t.duration_min) AS avg_duration_min
+FROM t LEFT JOIN taxi_zones pz ON t.pu_location_id = pz.location_id
+       LEFT JOIN taxi_zones dz ON t.do_location_id = dz.location_id
+GROUP BY 1, 2, 3
+"""
+
+
+def trip_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per day between pickup and drop-off boroughs.
+
+    Input: trips passing their own service's cleaning rules (green, or yellow
+    without a month condition), repeats counted.  Trips are first summed per
+    (day, pickup zone, drop-off zone) - a partial aggregate, so a hot airport
+    zone is combined map-side - and only those sums meet the zone table,
+    which is broadcast after a size check.  Unknown zone ids give a null
+    borough.
+    """
+    trips = _trips(spark, data_dir)
+    cleaned = trips.filter(green_rules() | yellow_rules(None, None))
+    per_pair = cleaned.groupBy(
+        F.to_date("pickup_at").alias("trip_date"), "pu_location_id", "do_location_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_amount").alias("_rev"),
+        F.sum(duration_sec() / F.lit(60.0)).alias("_dur"),
+    )
+    zones = bounded_broadcast(read_table(spark, data_dir, "taxi_zones").select("location_id", "borough"))
+    pz = zones.select(F.col("location_id").alias("_pz"), F.col("borough").alias("pickup_borough"))
+    dz = zones.select(F.col("location_id").alias("_dz"), F.col("borough").alias("dropoff_borough"))
+    joined = per_pair.join(pz, F.col("pu_location_id") == F.col("_pz"), "left").join(
+        dz, F.col("do_location_id") == F.col("_dz"), "left"
+    )
+    return joined.groupBy("trip_date", "pickup_borough", "dropoff_borough").agg(
+        F.sum("_n").cast("bigint").alias("trips"),
+        F.sum("_rev").alias("total_revenue"),
+        (F.sum("_dur") / F.sum("_n")).alias("avg_duration_min"),
+    )
+
+
+HIRE_BASE_DAILY_SQL = r"""
+WITH h AS (
+  SELECT dispatch_base,
+         CAST(CASE WHEN regexp_full_match(pickup_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   THEN try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') END AS DATE) AS trip_date,
+         trip_distance, base_fare, trip_duration
+  FROM hire_trips WHERE trip_duration > 0 AND trip_distance > 0)
+SELECT dispatch_base, trip_date, count(*) AS trips, sum(trip_distance) AS total_distance,
+       sum(base_fare) AS total_base_fare, avg(trip_duration) / 60.0 AS avg_duration_min
+FROM h GROUP BY 1, 2
+"""
+
+
+def hire_base_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips, distance, fares and mean duration per dispatch base and pickup day.
+
+    Input: the cleaned for-hire trips; a pickup text that does not parse
+    gives a null day, which forms its own group.  The heavily skewed bases
+    are combined map-side by the partial aggregate.
+    """
+    hire = clean_for_hire(read_table(spark, data_dir, "hire_trips"))
+    return hire.groupBy("dispatch_base", F.to_date("pickup_datetime").alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("total_distance"),
+        F.sum("base_fare").alias("total_base_fare"),
+        (F.avg("trip_duration") / F.lit(60.0)).alias("avg_duration_min"),
+    )

@@ -35,6 +35,8 @@ CASES = [
     (TR.trips_correlation_matrix, TR.TRIPS_CORRELATION_MATRIX_SQL),
     (TR.fare_distance_fit, TR.FARE_DISTANCE_FIT_SQL),
     (TR.trips_profile_schema, TR.TRIPS_PROFILE_SCHEMA_SQL),
+    (TR.trip_zone_flows, TR.TRIP_ZONE_FLOWS_SQL),
+    (TR.hire_base_daily, TR.HIRE_BASE_DAILY_SQL),
 ]
 
 
