@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import html_reference as ref
+import html_walk as walk
 import numpy as np
 import pytest
 from helpers import assert_same_rows
@@ -51,7 +51,7 @@ def _pages_from(spark, which, small_dir, odd_dir):
 
 
 def _local_pages(pages_df):
-    return [(r.page_id, ref.parse(r.html)) for r in pages_df.collect()]
+    return [(r.page_id, walk.parse(r.html)) for r in pages_df.collect()]
 
 
 @pytest.fixture(scope="module", params=["small", "odd", "edge"])
@@ -65,28 +65,28 @@ def page_set(request, spark, small_dir, odd_dir):
 def test_first_match(page_set):
     pages, elements, local = page_set
     got = X.first_match(pages, elements, "div", cls="ad").collect()
-    exp = [(pid, *ref.first_match(root, "div", "ad")) for pid, root in local]
+    exp = [(pid, *walk.first_match(root, "div", "ad")) for pid, root in local]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_census(page_set):
     _, elements, local = page_set
     got = X.element_census(elements, "div").collect()
-    exp = [(pid, i, cls, n) for pid, root in local for i, cls, n in ref.census(root, "div")]
+    exp = [(pid, i, cls, n) for pid, root in local for i, cls, n in walk.census(root, "div")]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_table_slice(page_set):
     _, elements, local = page_set
     got = X.table_slice(elements, "data-table", 3, 2).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.table_slice(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.table_slice(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_table_with_header(page_set):
     _, elements, local = page_set
     got = X.table_with_header(elements, "box").collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.table_with_header(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.table_with_header(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
@@ -94,35 +94,35 @@ def test_table_with_header(page_set):
 def test_table_ragged(page_set, colspan):
     _, elements, local = page_set
     got = X.table_ragged(elements, "box", colspan=colspan).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.table_ragged(root, colspan)]
+    exp = [(pid, *row) for pid, root in local for row in walk.table_ragged(root, colspan)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_records(page_set):
     _, elements, local = page_set
     got = X.records(elements, "player-matches", "match-row", S.MATCH_FIELDS).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.records(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.records(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_cards(page_set):
     _, elements, local = page_set
     got = X.cards(elements, "a", "qf-link", S.CARD_FIELDS).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.cards(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.cards(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_text_fallback(page_set):
     _, elements, local = page_set
     got = X.text_fallback(elements).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.text_fallback(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.text_fallback(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
 def test_key_values(page_set):
     _, elements, local = page_set
     got = X.key_values(elements).collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.key_values(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.key_values(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
@@ -131,7 +131,7 @@ def test_definition_list(page_set):
     got = X.definition_list(elements).collect()
     exp = []
     for pid, root in local:
-        d = ref.definition_list(root)
+        d = walk.definition_list(root)
         if d is not None:
             exp.append((pid, *d))
     assert_same_rows([tuple(r) for r in got], exp)
@@ -140,7 +140,7 @@ def test_definition_list(page_set):
 def test_section_items(page_set):
     _, elements, local = page_set
     got = X.section_items(elements).select("page_id", "section", "idx", "attribute", "level").collect()
-    exp = [(pid, *row) for pid, root in local for row in ref.section_items(root)]
+    exp = [(pid, *row) for pid, root in local for row in walk.section_items(root)]
     assert_same_rows([tuple(r) for r in got], exp)
 
 
@@ -160,7 +160,7 @@ def test_indicator_values_and_regions(spark, small_dir):
     pages = unique_pages(read_table(spark, small_dir, "web_pages")).collect()
     expected = []
     for p in pages:
-        for pos, country, raw in ref.table_slice(ref.parse(p.html)):
+        for pos, country, raw in walk.table_slice(walk.parse(p.html)):
             digits = raw.replace(",", "") if raw is not None else None
             try:
                 v = int(digits) if digits is not None else None
@@ -202,22 +202,22 @@ def test_player_profiles(spark, small_dir, tmp_path):
     got = {r.page_id: r for r in profiles.collect()}
     assert failures.count() == 0
     for p in unique_pages(pages).collect():
-        root = ref.parse(p.html)
-        if root.find(ref.tag("div", "info-table")) is None:
+        root = walk.parse(p.html)
+        if root.find(walk.tag("div", "info-table")) is None:
             assert p.page_id not in got
             continue
         row = got[p.page_id]
-        pairs = ref.key_values(root)
+        pairs = walk.key_values(root)
         facts = {}
         for _, k, v in pairs:
             facts[k] = v
         assert row.facts == facts
         assert row.name == facts.get("Name:")
-        assert row.matches == len(ref.records(root))
-        items = ref.section_items(root)
+        assert row.matches == len(walk.records(root))
+        items = walk.section_items(root)
         assert row.strengths == [a for s, _, a, _ in items if s == "Strengths"]
         assert row.weaknesses == [a for s, _, a, _ in items if s == "Weaknesses"]
-        d = ref.definition_list(root)
+        d = walk.definition_list(root)
         assert (row.main_position, row.other_positions) == (d if d else (None, None))
 
 
