@@ -216,15 +216,16 @@ def unique_pages(pages: DataFrame) -> DataFrame:
 
     The de-duplication is an aggregate with a map-side partial step, so a page
     copied many times is collapsed before the shuffle and cannot skew a task.
-    Parsing is CPU-bound Python, so the distinct pages are then dealt
-    round-robin over at least as many tasks as the scan had (at least one per
-    core), instead of the few large partitions adaptive execution would
-    coalesce the small de-duplicated table into.
+    Parsing is CPU-bound Python: a small input (fewer scan partitions than
+    cores) would be coalesced by adaptive execution into a task or two, so it
+    is then dealt round-robin over one task per core.  A large input already
+    yields many partitions and is not shuffled a second time.
     """
     distinct = pages.select("page_id", "html").dropDuplicates(["page_id"])
-    spark = pages.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, pages.rdd.getNumPartitions())
-    return distinct.repartition(tasks)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        distinct = distinct.repartition(cores)
+    return distinct
 
 
 def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes: Iterable[str] | None = None,
