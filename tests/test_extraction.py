@@ -261,3 +261,25 @@ def test_filtered_parse_gives_same_results(spark, small_dir, odd_dir, which):
         assert got.columns == expected.columns, job.__name__
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     full.unpersist()
+
+
+def test_value_history(spark, small_dir):
+    got = [tuple(r) for r in IND.indicator_value_history(spark, small_dir).collect()]
+    pages = read_table(spark, small_dir, "web_pages").dropDuplicates(["page_id"]).collect()
+    rows = []
+    for p in pages:
+        for pos, country, raw in walk.table_slice(walk.parse(p.html)):
+            digits = raw.replace(",", "") if raw is not None else None
+            try:
+                v = int(digits) if digits is not None else None
+            except ValueError:
+                v = None
+            gdp = None if not v else float(np.rint(v * 0.001 * 100) / 100)
+            rows.append((p.url.split("?")[0], country, p.page_id, pos, p.fetched_at, gdp))
+    rows.sort(key=lambda r: (r[0], str(r[1]), r[4], r[2], r[3]))
+    expected, last = [], {}
+    for lst, country, pid, pos, at, gdp in rows:
+        prev = last.get((lst, country), None)
+        expected.append((lst, country, pid, pos, at, gdp, prev, None if gdp is None or prev is None else gdp - prev))
+        last[(lst, country)] = gdp
+    assert_same_rows(got, expected)
