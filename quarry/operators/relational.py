@@ -64,7 +64,7 @@ def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFra
     """
     sub = other.select(F.col(other_key).alias("_k"))
     stats = sub.agg(F.count(F.lit(1)).alias("_n"), F.count("_k").alias("_nn"))
-    anti = df.join(sub.filter(F.col("_k").isNotNull()), df[key] == F.col("_k"), "left_anti")
+    anti = df.join(sub.filter(F.col("_k").isNotNull()).distinct(), df[key] == F.col("_k"), "left_anti")
     return (
         anti.crossJoin(F.broadcast(stats))  # one-row side
         .filter((F.col("_n") == 0) | ((F.col("_nn") == F.col("_n")) & F.col(key).isNotNull()))
@@ -73,8 +73,12 @@ def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFra
 
 
 def semi_join_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """SQL ``key IN (subquery)``: each left row at most once."""
-    right = other.select(F.col(other_key).alias("_k"))
+    """SQL ``key IN (subquery)``: each left row at most once.
+
+    The subquery keys are made distinct first (a partial aggregate), so a key
+    repeated in many rows is collapsed before it is shuffled.
+    """
+    right = other.select(F.col(other_key).alias("_k")).distinct()
     return df.join(right, df[key] == right["_k"], "left_semi")
 
 

@@ -241,12 +241,24 @@ FROM shop_order_lines l RIGHT JOIN shop_products p ON l.product_id = p.product_i
 
 
 def order_lines_right_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its order lines (RIGHT JOIN), keeping products never ordered.
+
+    Planned as the inner join of lines with the broadcast product table plus
+    the products whose id is absent from the distinct ordered ids: the same
+    rows as the outer join, without shuffling the order lines by product
+    (where one popular product would load a single task).
+    """
     lines = _t(spark, data_dir, "shop_order_lines").select("product_id", "order_line_id", "quantity")
     products = _t(spark, data_dir, "shop_products").select("product_id", "product_name")
-    joined = lines.alias("l").join(products.alias("p"), F.col("l.product_id") == F.col("p.product_id"), "right")
-    return joined.select(
-        F.col("p.product_id").alias("product_id"), "p.product_name", "l.order_line_id", "l.quantity"
+    matched = lines.join(bounded_broadcast(products), "product_id", "inner")
+    ordered_ids = lines.select(F.col("product_id").alias("_pid")).filter(F.col("_pid").isNotNull()).distinct()
+    never = products.join(ordered_ids, F.col("product_id") == F.col("_pid"), "left_anti").select(
+        "product_id",
+        "product_name",
+        F.lit(None).cast("bigint").alias("order_line_id"),
+        F.lit(None).cast("bigint").alias("quantity"),
     )
+    return matched.select("product_id", "product_name", "order_line_id", "quantity").unionByName(never)
 
 
 ORDERS_FULL_CUSTOMERS_SQL = """
