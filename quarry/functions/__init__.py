@@ -2,7 +2,7 @@
 
 from quarry.functions.arrays import cells_to_record, join_list
 from quarry.functions.conditional import case_when, fill_null, flag_to_int
-from quarry.functions.dates import date_parts, in_month, month_bounds, normalize_timestamp, post_date
+from quarry.functions.dates import date_parts, hour_start, in_month, month_bounds, normalize_timestamp, post_date, wall_clock
 from quarry.functions.text import (
     TOKEN_PATTERN,
     WHITESPACE_CLASS,
@@ -27,6 +27,7 @@ __all__ = [
     "fill_null",
     "flag_to_int",
     "format_amount",
+    "hour_start",
     "in_month",
     "join_list",
     "like_ascii_ci",
@@ -37,4 +38,5 @@ __all__ = [
     "split_ascii_ws",
     "tokenize",
     "trim_ws",
+    "wall_clock",
 ]

@@ -32,10 +32,9 @@ def normalize_timestamp(c: Column | str, fmt: str | None = None) -> Column:
         return col.try_cast("timestamp_ntz")
     if fmt != "yyyy-MM-dd HH:mm:ss":
         return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
-    return F.when(
-        col.rlike(EXACT_TIMESTAMP_REGEX),
-        F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz"),
-    )
+    # The exact shape is checked first; the wall-clock text is then cast
+    # without passing through any time zone, and impossible dates give null.
+    return F.when(col.rlike(EXACT_TIMESTAMP_REGEX), col.try_cast("timestamp_ntz"))
 
 
 def date_parts(c: Column | str) -> dict[str, Column]:
@@ -50,6 +49,11 @@ def month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def in_month(c: Column | str, year: int, month: int) -> Column:
     """Half-open wall-clock range for one calendar month.
 
@@ -58,14 +62,33 @@ def in_month(c: Column | str, year: int, month: int) -> Column:
     """
     start, end = month_bounds(year, month)
     col = _col(c)
-    return (col >= F.lit(start).cast("timestamp_ntz")) & (col < F.lit(end).cast("timestamp_ntz"))
+    return (col >= wall_clock(start)) & (col < wall_clock(end))
+
+
+# English month abbreviations in calendar order, as written in post dates.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
 def post_date(c: Column | str) -> Column:
-    """Calendar date written in 'Www Mmm dd HH:mm:ss ZZZ yyyy' text; zone ignored."""
+    """Calendar date written in 'Www Mmm dd HH:mm:ss ZZZ yyyy' text; zone ignored.
+
+    The date is assembled as ``yyyy-MM-dd`` text and cast, so no time zone is
+    involved; an impossible date gives null.
+    """
     col = _col(c)
-    month = F.regexp_extract(col, POST_DATE_REGEX, 2)
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(m), F.lit(f"{i:02d}"))])
+    month = months[F.regexp_extract(col, POST_DATE_REGEX, 2)]
     day = F.regexp_extract(col, POST_DATE_REGEX, 3)
     year = F.regexp_extract(col, POST_DATE_REGEX, 4)
     text = F.concat_ws("-", year, month, day)
-    return F.when(col.rlike(POST_DATE_REGEX), F.try_to_timestamp(text, F.lit("yyyy-MMM-dd")).cast("date"))
+    return F.when(col.rlike(POST_DATE_REGEX), text.try_cast("date"))
+
+
+def hour_start(c: Column | str) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in (minutes and seconds zeroed).
+
+    Built from the date parts, so no time zone (and no daylight-saving gap)
+    can move it; ``date_trunc`` returns a zoned timestamp instead.
+    """
+    col = _col(c)
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

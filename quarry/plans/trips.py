@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.conditional import flag_to_int
-from quarry.functions.dates import in_month, normalize_timestamp
+from quarry.functions.dates import hour_start, in_month, normalize_timestamp
 from quarry.operators.profiling import (
     correlation_matrix,
     crosstab,
@@ -357,7 +357,7 @@ def yellow_trips_any_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips and summed duration per pickup hour: a pre-aggregate, so joins see one row per hour."""
-    return trips.groupBy(F.date_trunc("hour", "pickup_at").cast("timestamp_ntz").alias("hour")).agg(
+    return trips.groupBy(hour_start("pickup_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("_trips"), F.sum("duration_min").alias("_dur")
     )
 

@@ -190,3 +190,27 @@ def test_headerless_latin1(spark, tmp_path, encoding):
     got = [tuple(r) for r in IO.scan_csv_headerless(spark, str(path), schema, encoding).collect()]
     assert got[0] == (0, 1, 'naïve "quote"\t ')
     assert got[1][2] in ("", None)
+
+
+def test_wall_clock_functions_ignore_session_zone(spark):
+    from quarry.functions import hour_start, in_month
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 2, 30, 15), "2024-03-10 02:30:15", "Sun Mar 10 02:30:15 EDT 2024"),
+             (dt.datetime(2024, 1, 31, 23, 59), "2024-01-31 23:59:00", "Wed Jan 31 23:59:00 EST 2024")],
+            "ts timestamp_ntz, t string, d string",
+        )
+        rows = df.select(
+            hour_start("ts").alias("h"),
+            normalize_timestamp("t", "yyyy-MM-dd HH:mm:ss").alias("parsed"),
+            post_date("d").alias("day"),
+            in_month("ts", 2024, 1).alias("jan"),
+        ).collect()
+        assert rows[0].h == dt.datetime(2024, 3, 10, 2, 0) and rows[0].parsed == dt.datetime(2024, 3, 10, 2, 30, 15)
+        assert rows[0].day == dt.date(2024, 3, 10) and rows[0].jan is False
+        assert rows[1].jan is True and rows[1].day == dt.date(2024, 1, 31)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
