@@ -186,12 +186,17 @@ def parse_elements(html: str | None, tags: frozenset[str] | None = None,
     return out
 
 
+# Element rows are handed back to Spark in chunks of about this many rows,
+# so a batch of large pages never builds one huge frame in a Python worker.
+OUTPUT_CHUNK_ROWS = 50_000
+
+
 def _parse_batches(tags: frozenset[str] | None, classes: frozenset[str] | None, ids: frozenset[str] | None):
     columns = [f.name for f in ELEMENT_SCHEMA.fields]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[dict] = []
         for batch in batches:
-            rows: list[dict] = []
             for page_id, html in zip(batch["page_id"], batch["html"]):
                 try:
                     for el in parse_elements(html, tags, classes, ids):
@@ -205,8 +210,11 @@ def _parse_batches(tags: frozenset[str] | None, classes: frozenset[str] | None,
                             "attrs": {}, "text": f"{type(exc).__name__}: {exc}", "strings": [],
                         }
                     )
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+                if len(rows) >= OUTPUT_CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
