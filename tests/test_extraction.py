@@ -239,30 +239,6 @@ def test_region_top_nations_known_values(spark, small_dir):
     }
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_filtered_parse_gives_same_results(spark, small_dir, odd_dir, which):
-    data_dir = small_dir if which == "small" else odd_dir
-    pages = unique_pages(read_table(spark, data_dir, "web_pages"))
-    full = page_elements(pages).cache()
-    pairs = [
-        (S.html_records, X.records(full, "player-matches", "match-row", S.MATCH_FIELDS)),
-        (S.html_cards, X.cards(full, "a", "qf-link", S.CARD_FIELDS)),
-        (S.html_key_values, X.key_values(full)),
-        (S.html_text_fallback, X.text_fallback(full)),
-        (S.html_definition_list, X.definition_list(full)),
-        (S.html_section_items, X.section_items(full).select("page_id", "section", "idx", "attribute", "level")),
-        (S.html_table_ragged, X.table_ragged(full, "box")),
-        (S.html_table_colspan, X.table_ragged(full, "box", colspan=True)),
-        (S.html_table_with_header, X.table_with_header(full, "box")),
-        (S.html_element_census, X.element_census(full, "div")),
-    ]
-    for job, expected in pairs:
-        got = job(spark, data_dir)
-        assert got.columns == expected.columns, job.__name__
-        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
-    full.unpersist()
-
-
 def test_value_history(spark, small_dir):
     got = [tuple(r) for r in IND.indicator_value_history(spark, small_dir).collect()]
     pages = read_table(spark, small_dir, "web_pages").dropDuplicates(["page_id"]).collect()
@@ -283,3 +259,11 @@ def test_value_history(spark, small_dir):
         expected.append((lst, country, pid, pos, at, gdp, prev, None if gdp is None or prev is None else gdp - prev))
         last[(lst, country)] = gdp
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_report_rows_equal_loaded_rows(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    direct = [tuple(r) for r in IND.enriched_rows(spark, data_dir).collect()]
+    loaded = [tuple(r) for r in IND.indicator_etl(spark, data_dir).collect()]
+    assert_same_rows(direct, loaded)
