@@ -53,14 +53,12 @@ def assign_keys(
     computed without gathering the batch in one task.  Returns the rows with
     ``key`` filled and the column expression of the new high-water mark.
     """
-    base = table.agg(F.max(key).alias("_max")).select(
-        F.greatest(F.coalesce(F.col("_max"), F.lit(0)), F.lit(high_water or 0)).alias("_base")
-    )
+    base = table.agg(
+        F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(high_water or 0))
+    ).scalar()  # a scalar subquery, evaluated once
     positioned = with_position(rows.drop(key) if key in rows.columns else rows, list(order), "_pos")
-    keyed = positioned.crossJoin(F.broadcast(base)).withColumn(
-        key, (F.col("_base") + F.col("_pos") + 1).cast("bigint")
-    )
-    return keyed.drop("_base", "_pos"), F.col(key)
+    keyed = positioned.withColumn(key, (base + F.col("_pos") + 1).cast("bigint"))
+    return keyed.drop("_pos"), F.col(key)
 
 
 def update_where(df: DataFrame, where: Column, assignments: Mapping[str, Column | object]) -> DataFrame:

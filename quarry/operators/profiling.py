@@ -226,9 +226,11 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         F.when(F.col("slope").isNotNull() & ~F.isnan("slope"), F.col("slope")).alias("slope"),
         "_ax", "_ay", "r", "n",
     ).select("slope", (F.col("_ay") - F.col("slope") * F.col("_ax")).alias("intercept"), "r", "n")
-    return rows.crossJoin(F.broadcast(fit)).withColumn(  # one-row side
-        "fitted", F.col("intercept") + F.col("slope") * xc
-    )
+    # Scalar subqueries over the one-row fit; Spark merges them and evaluates the fit once.
+    fitted = {c: fit.select(c).scalar() for c in ("slope", "intercept", "r", "n")}
+    return rows.select(
+        "*", *[v.alias(c) for c, v in fitted.items()]
+    ).withColumn("fitted", F.col("intercept") + F.col("slope") * xc)
 
 
 def group_non_null_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

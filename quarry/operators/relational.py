@@ -63,13 +63,10 @@ def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFra
     subquery itself, so it scales with both sides.
     """
     sub = other.select(F.col(other_key).alias("_k"))
-    stats = sub.agg(F.count(F.lit(1)).alias("_n"), F.count("_k").alias("_nn"))
+    n = sub.agg(F.count(F.lit(1))).scalar()  # scalar subqueries, merged and evaluated once
+    nn = sub.agg(F.count("_k")).scalar()
     anti = df.join(sub.filter(F.col("_k").isNotNull()).distinct(), df[key] == F.col("_k"), "left_anti")
-    return (
-        anti.crossJoin(F.broadcast(stats))  # one-row side
-        .filter((F.col("_n") == 0) | ((F.col("_nn") == F.col("_n")) & F.col(key).isNotNull()))
-        .drop("_n", "_nn")
-    )
+    return anti.filter((n == 0) | ((nn == n) & F.col(key).isNotNull()))
 
 
 def semi_join_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
@@ -98,47 +95,46 @@ def with_any_all(
 
     ``specs`` holds ``(out_col, op, quantifier)`` with ``op`` one of ``>``,
     ``>=``, ``<``, ``<=`` and quantifier ``any`` or ``all``.  ``other`` is
-    reduced to a single row (min, max, row count, non-null count) which is
-    broadcast; SQL semantics: ALL over no rows is true, ANY over no rows is
-    false, and a null in the subquery makes an otherwise-true ALL unknown.
+    reduced to four scalars (min, max, row count, non-null count), which
+    Spark merges into one aggregate evaluated once; no row of ``df`` meets
+    a row of ``other``.  SQL semantics: ALL over no rows is true, ANY over
+    no rows is false, and a null in the subquery makes an otherwise-true ALL
+    unknown.
     """
-    stats = other.agg(
-        F.min(other_value).alias("_mn"),
-        F.max(other_value).alias("_mx"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count(other_value).alias("_nn"),
-    )
-    joined = df.crossJoin(F.broadcast(stats))  # one-row side: a lookup, not a product
+    mn = other.agg(F.min(other_value)).scalar()
+    mx = other.agg(F.max(other_value)).scalar()
+    n = other.agg(F.count(F.lit(1))).scalar()
+    nn = other.agg(F.count(other_value)).scalar()
     v = F.col(value)
-    out = joined
+    out = df
     for out_col, op, quantifier in specs:
         if op in (">", ">="):
-            bound_all, bound_any = F.col("_mx"), F.col("_mn")
+            bound_all, bound_any = mx, mn
         else:
-            bound_all, bound_any = F.col("_mn"), F.col("_mx")
+            bound_all, bound_any = mn, mx
         cmp = {">": v.__gt__, ">=": v.__ge__, "<": v.__lt__, "<=": v.__le__}[op]
         if quantifier == "all":
             expr = (
-                F.when(F.col("_n") == 0, F.lit(True))
+                F.when(n == 0, F.lit(True))
                 .when(~cmp(bound_all), F.lit(False))
-                .when(F.col("_nn") < F.col("_n"), F.lit(None).cast("boolean"))
+                .when(nn < n, F.lit(None).cast("boolean"))
                 .otherwise(cmp(bound_all))
             )
         else:
             expr = (
-                F.when(F.col("_n") == 0, F.lit(False))
+                F.when(n == 0, F.lit(False))
                 .when(cmp(bound_any), F.lit(True))
-                .when(F.col("_nn") < F.col("_n"), F.lit(None).cast("boolean"))
+                .when(nn < n, F.lit(None).cast("boolean"))
                 .otherwise(F.lit(False))
             )
         out = out.withColumn(out_col, expr)
-    return out.drop("_mn", "_mx", "_n", "_nn")
+    return out
 
 
 def filter_above_average(df: DataFrame, col: str, avg_col: str = "avg_value") -> DataFrame:
     """Rows whose ``col`` is strictly above the average of ``col`` over all rows."""
-    avg = df.agg(F.avg(col).alias(avg_col))
-    return df.crossJoin(F.broadcast(avg)).filter(F.col(col) > F.col(avg_col))
+    avg = df.agg(F.avg(col)).scalar()  # an uncorrelated scalar subquery, evaluated once
+    return df.withColumn(avg_col, avg).filter(F.col(col) > F.col(avg_col))
 
 
 def positional_slice(df: DataFrame, order: Sequence[Column], start: int, stop: int | None,

@@ -143,11 +143,9 @@ FROM shop_customers WHERE address IS NULL
 
 def customers_missing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _t(spark, data_dir, "shop_customers")
-    with_address = c.agg(F.count("address").alias("with_address"))
-    return (
-        c.filter(F.col("address").isNull())
-        .select("customer_id", "customer_name")
-        .crossJoin(F.broadcast(with_address))  # one-row side
+    with_address = c.agg(F.count("address")).scalar()  # evaluated once, as a scalar subquery
+    return c.filter(F.col("address").isNull()).select(
+        "customer_id", "customer_name", with_address.alias("with_address")
     )
 
 
@@ -357,11 +355,9 @@ FROM shop_products WHERE price > (SELECT avg(price) FROM shop_products)
 def products_above_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products above the exact (decimal) average price; the average is shown as a double."""
     p = _t(spark, data_dir, "shop_products")
-    avg = p.agg(F.avg("price").alias("_avg"))  # decimal average, 6 places
-    return (
-        p.crossJoin(F.broadcast(avg))  # one-row side
-        .filter(F.col("price") > F.col("_avg"))
-        .select("product_id", "product_name", "price", F.col("_avg").cast("double").alias("avg_price"))
+    avg = p.agg(F.avg("price")).scalar()  # exact decimal average (6 places), a scalar subquery
+    return p.filter(F.col("price") > avg).select(
+        "product_id", "product_name", "price", avg.cast("double").alias("avg_price")
     )
 
 
@@ -401,15 +397,15 @@ def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").cast("double").alias("avg_price"),
     )
-    qty = lines.agg(F.sum("quantity").cast("bigint").alias("line_quantity"))
-    return stats.crossJoin(qty).select(
+    qty = lines.agg(F.sum("quantity").cast("bigint")).scalar()  # a scalar subquery over the lines
+    return stats.select(
         "products",
         "categories",
         F.coalesce(F.col("categories_with_null"), F.lit(0)).cast("bigint").alias("categories_with_null"),
         "min_price",
         "max_price",
         "avg_price",
-        "line_quantity",
+        qty.alias("line_quantity"),
     )
 
 
@@ -570,15 +566,11 @@ def orders_slice(spark: SparkSession, data_dir: str, head: int = 5, page: tuple[
         F.lit("page").alias("part"), (F.row_number().over(w_asc) - 1 + start).cast("bigint").alias("position"),
         "order_id", "order_date",
     )
-    n = o.agg(F.count(F.lit(1)).alias("_n"))
-    tail_df = (
-        o.orderBy(*desc).limit(tail)
-        .crossJoin(F.broadcast(n))
-        .select(
-            F.lit("tail").alias("part"),
-            (F.col("_n") - F.row_number().over(w_desc)).cast("bigint").alias("position"),
-            "order_id", "order_date",
-        )
+    n = o.agg(F.count(F.lit(1))).scalar()  # evaluated once, as a scalar subquery
+    tail_df = o.orderBy(*desc).limit(tail).select(
+        F.lit("tail").alias("part"),
+        (n - F.row_number().over(w_desc)).cast("bigint").alias("position"),
+        "order_id", "order_date",
     )
     return head_df.unionByName(page_df).unionByName(tail_df)
 

@@ -85,15 +85,11 @@ def head_tail(df: DataFrame, order: list[str], n: int, keep: list[str]) -> DataF
         F.lit("head").alias("part"), (F.row_number().over(Window.orderBy(*asc)) - 1).cast("bigint").alias("position"),
         *keep,
     )
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    tail = (
-        df.orderBy(*desc).limit(n)
-        .crossJoin(F.broadcast(total))  # one-row side
-        .select(
-            F.lit("tail").alias("part"),
-            (F.col("_n") - F.row_number().over(Window.orderBy(*desc))).cast("bigint").alias("position"),
-            *keep,
-        )
+    total = df.agg(F.count(F.lit(1))).scalar()  # evaluated once, as a scalar subquery
+    tail = df.orderBy(*desc).limit(n).select(
+        F.lit("tail").alias("part"),
+        (total - F.row_number().over(Window.orderBy(*desc))).cast("bigint").alias("position"),
+        *keep,
     )
     return head.unionByName(tail)
 
