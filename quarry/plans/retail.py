@@ -342,7 +342,7 @@ def suppliers_with_expensive_products(spark: SparkSession, data_dir: str) -> Dat
     s = _t(spark, data_dir, "shop_suppliers").select("supplier_id", "supplier_name")
     p = _t(spark, data_dir, "shop_products").filter(F.col("price") > 50).select(
         F.col("supplier_id").alias("_sid")
-    )
+    ).distinct()
     return semi_join_exists(s, p, F.col("supplier_id") == F.col("_sid"))
 
 
