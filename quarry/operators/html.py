@@ -25,6 +25,7 @@ the message in ``text`` instead of failing the job.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +38,16 @@ from quarry.functions.text import trim_ws
 
 ERROR_TAG = "#error"
 
+# The parse stage runs in Python workers.  Serializing this module's code by
+# value ships the parser with each task, so workers need no installed copy
+# of the package (nothing else in the package runs in Python workers).
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 ELEMENT_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
