@@ -1,0 +1,18 @@
+"""Tables written once to shared storage, so that later steps and retried tasks reread them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import run_dir
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+
+    This cuts the lineage: a lost executor costs a reread of a file that every
+    executor can see, and a table used by several steps is computed once.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
