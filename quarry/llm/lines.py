@@ -32,7 +32,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     can split.
     """
     lines = docs.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line")
+        "doc_id", F.posexplode_outer(F.split(F.col("text"), "\n", -1)).alias("pos", "line")
     )
     keys = (
         lines.filter(F.length("line") >= min_chars)

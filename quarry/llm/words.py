@@ -5,24 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, so a batch of long documents needs little memory.
 SLICE_BYTES = 4_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with their texts as UTF-8 bytes (null: empty); at least one row each."""
     for batch in batches:
-        start, size, texts = 0, 0, []
-        for i, value in enumerate(batch.column(text).cast(pa.binary()).to_pylist()):
-            texts.append(value or b"")
-            size += len(texts[-1])
-            if size >= SLICE_BYTES:
+        start, read, texts = 0, 0, []
+        for i, value in enumerate(batch.column("text").cast(pa.binary())):
+            texts.append(value.as_py() or b"")
+            read += len(texts[-1])
+            if read >= size:
                 yield batch.slice(start, i + 1 - start), texts
-                start, size, texts = i + 1, 0, []
+                start, read, texts = i + 1, 0, []
         if texts:
             yield batch.slice(start), texts
 
@@ -34,24 +34,54 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * ODD)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs ``data[start:end]``, given in order and without overlap.
+
+    A polynomial over one random number per byte value, read off running sums,
+    so the cost is a few vector operations per byte whatever the runs are.
+    The sums restart about every ``SLICE_BYTES``.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
+        part = BYTE_VALUES[data[low : ends[last - 1]]]
+        up, down = _powers(len(part))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up[: len(part)])])
+        begin = starts[first:last] - low
+        out[first:last] = (sums[ends[first:last] - low] - sums[begin]) * down[begin]
+        first = last
+    return mixed(out)
+
+
+def _powers(size: int, known: list = []) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64, kept for the next call."""
+    if not known or len(known[0]) < size:
+        inverse = np.uint64(pow(int(ODD), -1, 2**64))
+        known[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(size, SLICE_BYTES), x)])) for x in (ODD, inverse)]
+    return known[0], known[1]
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs outside ASCII white space."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], ~SPACE[data], [False]])))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, text after text, and the number of words of each text.
 
     Words are maximal runs outside ASCII white space; A-Z is lower-cased and
     other letters stay as they are.
     """
-    words: list[bytes] = []
-    counts = np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        found = text.lower().split()
-        counts[i] = len(found)
-        words += found
-    if not words:
-        return np.zeros(0, np.uint64), counts
-    column = np.empty(len(words), object)
-    column[:] = words
-    codes, distinct = pd.factorize(column)
-    return pd.util.hash_array(distinct, categorize=False)[codes], counts
+    data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
+    starts, ends = word_spans(data)
+    borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return span_hashes(data, starts, ends), np.diff(np.searchsorted(starts, borders))
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
