@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text timestamps that must match exactly, as in for-hire dispatch records.
-EXACT_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EXACT_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # 'Mon Jan 01 10:00:00 PDT 2024': English day, month, day of month, time, zone, year.
 POST_DATE_REGEX = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
-    r"(\d{2}) \d{2}:\d{2}:\d{2} [A-Z]{2,5} (\d{4})$"
+    r"(\d{2}) \d{2}:\d{2}:\d{2} [A-Z]{2,5} (\d{4})\z"
 )
 
 

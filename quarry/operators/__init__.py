@@ -1,6 +1,6 @@
 """Reusable DataFrame operators.
 
-* ``relational`` - size-checked broadcast lookups, NOT IN, EXISTS, ANY/ALL,
+* ``relational`` - lookups, NOT IN, EXISTS, ANY/ALL,
   positions and running totals over a total order
 * ``ranking``    - row numbers, top-N rows and top-N means per group
 * ``profiling``  - schema profile, describe, histograms, correlations, fits

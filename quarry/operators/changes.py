@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,11 +88,14 @@ def insert_from_query(spark: SparkSession, name: str, rows: DataFrame) -> None:
 
 
 def read_high_water(spark: SparkSession, path: str) -> int | None:
-    """The stored high-water mark at ``path`` (a one-row Parquet file), or None."""
+    """The stored high-water mark at ``path`` (a one-row Parquet file), or None if there is no such path yet."""
     try:
-        row = spark.read.parquet(path).agg(F.max("high_water")).first()
-    except Exception:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    row = stored.agg(F.max("high_water")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.html import first_per_page, has_class, stripped_text, trimmed_text
@@ -82,19 +82,15 @@ def element_census(elements: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def table_slice(elements: DataFrame, cls: str, skip_rows: int, n_cells: int,
-                observe_tables: Observation | None = None) -> DataFrame:
+def table_slice(elements: DataFrame, cls: str, skip_rows: int, n_cells: int) -> DataFrame:
     """Rows of the first table of class ``cls``: skip ``skip_rows`` tr, drop rows without td.
 
     Output: ``page_id, row_pos`` (1-based among kept rows) and ``cell_1 ..
     cell_n``: the trimmed text of the first ``n_cells`` td of each row, null
-    when the row is shorter.  ``observe_tables`` receives the number of pages
-    holding such a table (``pages_with_table``) once the result is computed.
+    when the row is shorter.
     """
     tables = elements.filter(_tag("table") & has_class(cls))
     first = first_per_page(tables, "t_")
-    if observe_tables is not None:
-        first = first.observe(observe_tables, F.count(F.lit(1)).alias("pages_with_table"))
     trs = _descendants(first, "t_", elements.filter(_tag("tr")), ["pos", "end"])
     trs = trs.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     w_tr = Window.partitionBy("page_id").orderBy("r_pos")
@@ -156,6 +152,10 @@ def table_with_header(elements: DataFrame, container_cls: str = "box") -> DataFr
     return cells.join(headers, ["page_id", "col"], "inner").select("page_id", "row", "col", "header", "value")
 
 
+#: Wider spans act like this one; all are cut at the header's width.
+MAX_SPAN = 1 << 31
+
+
 def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool = False) -> DataFrame:
     """A table whose body rows are cut or padded to the header width.
 
@@ -183,7 +183,8 @@ def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool
         trs, "r_", elements.filter(_tag("td") | _tag("th")), ["pos", "strings", "attrs"]
     )
     if colspan:
-        span = F.col("attrs")["colspan"].try_cast("int")
+        given = F.col("attrs")["colspan"]
+        span = F.when(given.rlike(r"^\s*\+?[0-9]+\s*$"), F.least(given.try_cast("decimal(38,0)"), F.lit(MAX_SPAN)).cast("bigint"))
         span = F.when(span.isNotNull() & (span > 0), span).otherwise(F.lit(1))
     else:
         span = F.lit(1)
@@ -196,7 +197,7 @@ def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool
         "pos",
         stripped_text(F.col("strings")).alias("value"),
         span.alias("_span"),
-    ).withColumn("_start", F.coalesce(F.sum("_span").over(w_cell), F.lit(0)).cast("int"))
+    ).withColumn("_start", F.coalesce(F.sum("_span").over(w_cell), F.lit(0)))
     # Rows (with at least one cell) numbered among kept rows.
     rows = cells.select("page_id", "r_pos").distinct()
     w_row = Window.partitionBy("page_id").orderBy("r_pos")
@@ -208,7 +209,7 @@ def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool
         "r_pos",
         "value",
         F.explode(
-            F.sequence(F.col("_start"), F.least(F.col("_start") + F.col("_span"), F.col("_width")) - 1)
+            F.sequence(F.col("_start"), F.least(F.col("_start") + F.col("_span"), F.col("_width")) - 1).cast("array<int>")
         ).alias("col"),
     )
     grid = rows.join(headers, "page_id")

@@ -231,20 +231,8 @@ def _parse_batches(tags: frozenset[str] | None, classes: frozenset[str] | None,
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``page_id``; rows sharing a page_id are copies of one fetch.
-
-    The de-duplication is an aggregate with a map-side partial step, so a page
-    copied many times is collapsed before the shuffle and cannot skew a task.
-    Parsing is CPU-bound Python: a small input (fewer scan partitions than
-    cores) would be coalesced by adaptive execution into a task or two, so it
-    is then dealt round-robin over one task per core.  A large input already
-    yields many partitions and is not shuffled a second time.
-    """
-    distinct = pages.select("page_id", "html").dropDuplicates(["page_id"])
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        distinct = distinct.repartition(cores)
-    return distinct
+    """One row per ``page_id``; rows sharing a page_id are copies of one fetch."""
+    return pages.select("page_id", "html").dropDuplicates(["page_id"])
 
 
 def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes: Iterable[str] | None = None,
@@ -254,8 +242,8 @@ def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes:
     ``tags``, ``classes`` and ``ids`` limit the output to the elements a job
     needs (an element is kept if it matches any of them); positions,
     subtree ranges and ancestor lists still count every element, so they are
-    comparable across calls.  Pass pages already reduced with
-    :func:`unique_pages`.
+    comparable across calls.  Copies of a page give copies of its elements;
+    :func:`staged_elements` drops them.
     """
     def frozen(values: Iterable[str] | None) -> frozenset[str] | None:
         return frozenset(values) if values is not None else None
@@ -270,7 +258,10 @@ def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes:
 
 def staged_elements(pages: DataFrame, path: str, tags: Iterable[str] | None = None,
                     classes: Iterable[str] | None = None, ids: Iterable[str] | None = None) -> DataFrame:
-    """Parse ``pages`` once, write the element table to ``path`` and read it back.
+    """Parse ``pages`` where they lie, write the element table to ``path`` and read it back.
+
+    Copies of a page are dropped by their elements, which are far smaller than
+    the HTML, so no page is moved between tasks.
 
     Extractors reference the element table several times; without this
     step each reference would parse every page again.  The written table
@@ -278,7 +269,8 @@ def staged_elements(pages: DataFrame, path: str, tags: Iterable[str] | None = No
     re-read, not a re-parse, and the reader gets exact size statistics for
     join planning.
     """
-    page_elements(unique_pages(pages), tags, classes, ids).write.mode("overwrite").parquet(path)
+    elements = page_elements(pages, tags, classes, ids).dropDuplicates(["page_id", "pos"])
+    elements.write.mode("overwrite").parquet(path)
     return pages.sparkSession.read.schema(ELEMENT_SCHEMA).parquet(path)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_running_total
+from quarry.session import written_once
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -248,10 +249,7 @@ def crosstab(df: DataFrame, row: str, col: str, count_col: str = "count") -> Dat
     present in either margin appears once.
     """
     pairs = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
-    wide = pairs.groupBy(row).pivot(col).count().fillna(0)
-    value_cols = [c for c in wide.columns if c != row]
-    col_type = df.schema[col].dataType
-    if not value_cols:
-        return pairs.select(row, col).limit(0).withColumn(count_col, F.lit(0).cast("bigint"))
-    long = wide.unpivot([row], value_cols, "_col", count_col)
-    return long.select(row, F.col("_col").cast(col_type).alias(col), F.col(count_col).cast("bigint"))
+    counts = written_once(pairs.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_col)), "pair-counts")
+    # The grid of both margins is the result itself, so the margins are crossed.
+    grid = counts.select(row).distinct().crossJoin(counts.select(col).distinct())
+    return grid.join(counts, [row, col], "left").fillna(0, [count_col])

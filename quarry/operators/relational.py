@@ -3,8 +3,7 @@
 Plain projections, filters and joins are written directly with the DataFrame
 API in the jobs; the functions here cover the cases where SQL semantics are
 easy to get wrong in Spark (three-valued NOT IN, ANY/ALL, ASCII-only case
-folding, comparisons of text with numbers, lookups with a size-checked
-broadcast, positional slices).
+folding, comparisons of text with numbers, lookups, positional slices).
 """
 
 from __future__ import annotations
@@ -14,20 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it is within ``max_rows``.
-
-    The count reads at most ``max_rows + 1`` rows.  Above the bound the frame
-    is returned unchanged and Spark plans a shuffle join instead.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
+from quarry.session import written_once
 
 def lookup_enrich(
     df: DataFrame,
@@ -35,21 +21,19 @@ def lookup_enrich(
     key: str,
     dim_key: str,
     values: Sequence[str],
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``values`` of the ``dim`` row whose ``dim_key`` equals ``key``; no match gives nulls.
 
-    ``dim`` must be unique on ``dim_key``; it is broadcast when its size
-    allows, so the large side is never shuffled for the lookup.
+    ``dim`` must be unique on ``dim_key``. Spark broadcasts it if its size in
+    bytes allows, so the large side is then not shuffled for the lookup.
     """
     right = dim.select(F.col(dim_key).alias("_lookup_key"), *values)
-    right = bounded_broadcast(right, max_rows)
     return df.join(right, df[key] == right["_lookup_key"], "left").drop("_lookup_key")
 
 
 def lookup_misses(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` has no equal ``dim_key`` (a null key is a miss)."""
-    right = bounded_broadcast(dim.select(F.col(dim_key).alias("_lookup_key")).distinct())
+    right = dim.select(F.col(dim_key).alias("_lookup_key")).distinct()
     return df.join(right, df[key] == right["_lookup_key"], "left_anti")
 
 
@@ -151,51 +135,46 @@ def positional_slice(df: DataFrame, order: Sequence[Column], start: int, stop: i
     return indexed.filter(cond)
 
 
-def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
-    """Add the 0-based position of each row in the total order ``order``.
+def _ordered_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted over partitions ``_part``, with each row's index ``_rn`` in its partition, written once.
 
-    The table is range-partitioned and sorted by ``order``.  A row's position
-    is its index inside its partition (read off ``monotonically_increasing_id``,
-    which numbers rows per partition in output order) plus the number of rows
-    in all earlier partitions.  Only one count per partition reaches the small
-    offset table; the rows themselves are never gathered.
+    Spark samples the bounds of a range partitioning anew whenever it plans
+    one, so the rows and the totals per partition must come from one copy.
     """
-    sorted_df = (
+    ordered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_rn", F.monotonically_increasing_id() - (F.col("_part").cast("bigint") * F.lit(1 << 33)))
     )
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    w_cum = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(w_cum), F.lit(0)).alias("_off"))
-    return (
-        sorted_df.join(F.broadcast(offsets), "_part")
-        .withColumn(pos_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
-        .drop("_part", "_rn", "_off")
-    )
+    return written_once(ordered, "ordered-rows")
+
+
+def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in the total order ``order``.
+
+    A row's position is its index inside its sorted partition plus the number
+    of rows in all earlier partitions. Only one count per partition reaches
+    the small offset table; the rows themselves are never gathered.
+    """
+    ordered = _ordered_once(df, order)
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
+    placed = ordered.join(F.broadcast(offsets), "_part")
+    return placed.withColumn(pos_col, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_part", "_rn", "_off")
 
 
 def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, out_col: str = "running_total") -> DataFrame:
     """Add the inclusive running total of ``weight`` over the total order ``order``.
 
-    Like :func:`with_position` but weighted: the table is range-partitioned
-    and sorted, each partition computes its own running sums, and a small
-    table of per-partition totals (one row per partition) supplies the
-    offsets, which are broadcast back.
+    Like :func:`with_position` but weighted: each sorted partition computes its
+    own running sums, and one total per partition supplies the offsets.
     """
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    w_in = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn("_cum", F.sum(weight).over(w_in))
-    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_pt"))
-    w_cum = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_pt").over(w_cum), F.lit(0)).alias("_off"))
-    return (
-        within.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, F.col("_off") + F.col("_cum"))
-        .drop("_part", "_cum", "_off")
-    )
+    ordered = _ordered_once(df, order)
+    within = Window.partitionBy("_part").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    totals = ordered.groupBy("_part").agg(F.sum(weight).alias("_pt"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_off"))
+    summed = ordered.withColumn("_cum", F.sum(weight).over(within)).join(F.broadcast(offsets), "_part")
+    return summed.withColumn(out_col, F.col("_off") + F.col("_cum")).drop("_part", "_rn", "_cum", "_off")

@@ -6,7 +6,7 @@ tables as views, used by the tests as an independent statement of what the
 query returns.
 
 Scale notes: products and suppliers are fixed-size dimensions and are joined
-by size-checked broadcast; customers, orders and order lines grow with the
+by broadcast if small enough; customers, orders and order lines grow with the
 data and are joined by shuffle (adaptive execution may still broadcast a side
 it measures as small).  Grouped counts use partial aggregation, so a hot city
 or product is combined map-side before it is shuffled.
@@ -33,7 +33,6 @@ from quarry.operators.changes import (
     write_high_water,
 )
 from quarry.operators.relational import (
-    bounded_broadcast,
     not_in,
     semi_join_exists,
     semi_join_in,
@@ -203,7 +202,7 @@ def order_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     products = _t(spark, data_dir, "shop_products").select("product_id", "product_name", "supplier_id")
     suppliers = _t(spark, data_dir, "shop_suppliers").select("supplier_id", "supplier_name")
     dims = products.join(suppliers, "supplier_id", "inner")
-    return lines.join(bounded_broadcast(dims), "product_id", "inner").select(
+    return lines.join(dims, "product_id", "inner").select(
         "order_line_id", "order_id", "product_name", "supplier_name", "quantity"
     )
 
@@ -248,7 +247,7 @@ def order_lines_right_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _t(spark, data_dir, "shop_order_lines").select("product_id", "order_line_id", "quantity")
     products = _t(spark, data_dir, "shop_products").select("product_id", "product_name")
-    matched = lines.join(bounded_broadcast(products), "product_id", "inner")
+    matched = lines.join(products, "product_id", "inner")
     ordered_ids = lines.select(F.col("product_id").alias("_pid")).filter(F.col("_pid").isNotNull()).distinct()
     never = products.join(ordered_ids, F.col("product_id") == F.col("_pid"), "left_anti").select(
         "product_id",
@@ -452,7 +451,7 @@ def product_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.avg("quantity").alias("avg_quantity")
     )
-    return per_product.join(bounded_broadcast(products), "product_id", "left").select(
+    return per_product.join(products, "product_id", "left").select(
         "product_id", "product_name", "lines", "avg_quantity"
     )
 
@@ -468,15 +467,16 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and line count per order, plus a grand-total row with a null order_id."""
     lines = _t(spark, data_dir, "shop_order_lines").select("order_id", "product_id", "quantity")
     products = _t(spark, data_dir, "shop_products").select("product_id", "price")
-    joined = lines.join(bounded_broadcast(products), "product_id", "left")
+    joined = lines.join(products, "product_id", "left")
     amount = (F.col("price") * F.col("quantity")).cast("decimal(38,2)")
-    rolled = joined.rollup("order_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(amount).cast("decimal(38,2)").alias("revenue"),
-        F.grouping_id().alias("_g"),
+    orders = joined.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).cast("decimal(38,2)").alias("revenue"))
+    # An aggregate without keys has its row even if there are no lines.
+    total = orders.agg(
+        F.lit(None).cast("bigint").alias("order_id"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
-    # Keep real orders and the total; a null order_id group of lines is not an order.
-    return rolled.filter(F.col("order_id").isNotNull() | (F.col("_g") == 1)).select("order_id", "lines", "revenue")
+    # Lines without an order_id count in the total but are not an order.
+    return orders.filter(F.col("order_id").isNotNull()).unionByName(total)
 
 
 PRODUCT_NAME_BUCKETS_SQL = """
@@ -638,9 +638,10 @@ def customer_changes(spark: SparkSession, customers: DataFrame, root: str,
     snapshot; the folder being read is never written.
     """
     name = table_name or f"shop_customers_{uuid.uuid4().hex[:12]}"
+    known = spark.catalog.tableExists(name)
     recreate_table(spark, name, SHOP_CUSTOMERS, f"{root}/v0", if_absent=True)
     current = spark.table(name)
-    if current.limit(1).count() == 0:
+    if not known:
         current = customers.select(*[f.name for f in SHOP_CUSTOMERS.fields])
     mark_path = f"{root}/_high_water"
     high_water = read_high_water(spark, mark_path)
@@ -659,10 +660,10 @@ def customer_changes(spark: SparkSession, customers: DataFrame, root: str,
     version = f"{root}/v-{uuid.uuid4().hex}"
     table.write.mode("overwrite").parquet(version)
     snapshot = spark.read.schema(SHOP_CUSTOMERS).parquet(version)
+    # The mark comes first: a run that breaks off in between skips ids but never issues one twice.
+    write_high_water(spark, mark_path, keyed.agg(F.max("customer_id").alias("high_water")))
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
-    issued = keyed.agg(F.max("customer_id").alias("high_water"))
-    write_high_water(spark, mark_path, issued)
     return snapshot
 
 

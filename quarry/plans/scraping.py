@@ -1,6 +1,6 @@
 """Jobs over fetched web pages: element queries, tables, records and player profiles.
 
-Every job parses each distinct page once (``unique_pages`` + the shared parse
+Every job parses each page once (the shared parse
 stage, limited to the tags it needs) and then works on the element table
 with joins and aggregates keyed by ``page_id``.
 """
@@ -22,7 +22,7 @@ from quarry.operators.extraction import (
     table_with_header,
     text_fallback,
 )
-from quarry.operators.html import ERROR_TAG, staged_elements, unique_pages
+from quarry.operators.html import ERROR_TAG, staged_elements
 from quarry.session import run_dir
 from quarry.sources.files import write_parquet
 from quarry.sources.tables import read_table

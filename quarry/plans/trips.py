@@ -33,8 +33,7 @@ from quarry.operators.profiling import (
     profile_schema,
     scatter_counts,
 )
-from quarry.operators.relational import bounded_broadcast
-from quarry.session import run_dir
+from quarry.session import run_dir, written_once
 from quarry.sources.files import scan_csv, write_csv, write_parquet
 from quarry.sources.tables import TAXI_TRIPS, read_table
 
@@ -257,11 +256,16 @@ GROUP BY ROLLUP (CAST(pickup_at AS DATE))
 def fare_rule_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips, revenue and mean distance plus a month row (null date), fare rules."""
     df = clean_by_fare(_trips(spark, data_dir))
-    return df.rollup(F.to_date("pickup_at").alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("trip_distance").alias("avg_distance"),
+    days = df.groupBy(F.to_date("pickup_at").alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"), F.sum("trip_distance").alias("distance")
     )
+    # An aggregate without keys has its row even if the month is empty.
+    month = days.agg(
+        F.lit(None).cast("date").alias("trip_date"), F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
+        F.sum("total_revenue").alias("total_revenue"), F.sum("distance").alias("distance"),
+    )
+    mean = F.try_divide("distance", "trips").alias("avg_distance")
+    return days.unionByName(month).select("trip_date", "trips", "total_revenue", mean)
 
 
 TRIP_DURATION_METRICS_SQL = f"""
@@ -471,7 +475,7 @@ def impute_missing(df: DataFrame, group: str = "service") -> DataFrame:
     mode = freq.groupBy(group).agg(
         F.min(F.struct((-F.col("_c")).alias("_negc"), F.col("passenger_count").alias("_v")))["_v"].alias("_mp")
     )
-    stats = bounded_broadcast(means.join(mode, group, "full"))
+    stats = written_once(means.join(mode, group, "full"), "group-statistics")
     j = df.join(stats, group, "left")
     fill_fare = F.col("fare_amount").isNull() & F.col("_mf").isNotNull()
     fill_total = F.col("total_amount").isNull() & F.col("_mt").isNotNull()
@@ -513,7 +517,7 @@ def trips_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("trip_distance").alias("_dist"),
     )
     zones = read_table(spark, data_dir, "taxi_zones").select("location_id", "borough")
-    j = per_zone.join(bounded_broadcast(zones), per_zone["pu_location_id"] == zones["location_id"], "left")
+    j = per_zone.join(zones, per_zone["pu_location_id"] == zones["location_id"], "left")
     return j.groupBy("borough").agg(
         F.sum("_n").cast("bigint").alias("trips"),
         F.sum("_rev").alias("total_revenue"),
@@ -550,7 +554,7 @@ def zone_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = ids.groupBy("source", "side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
     zones = read_table(spark, data_dir, "taxi_zones").select(F.col("location_id").alias("_z"))
-    return counts.join(bounded_broadcast(zones), F.col("location_id") == F.col("_z"), "left_anti")
+    return counts.join(zones, F.col("location_id") == F.col("_z"), "left_anti")
 
 
 def trip_distance_quantiles_approx(spark: SparkSession, data_dir: str,
@@ -794,7 +798,7 @@ def trip_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("total_amount").alias("_rev"),
         F.sum(duration_sec() / F.lit(60.0)).alias("_dur"),
     )
-    zones = bounded_broadcast(read_table(spark, data_dir, "taxi_zones").select("location_id", "borough"))
+    zones = read_table(spark, data_dir, "taxi_zones").select("location_id", "borough")
     pz = zones.select(F.col("location_id").alias("_pz"), F.col("borough").alias("pickup_borough"))
     dz = zones.select(F.col("location_id").alias("_dz"), F.col("borough").alias("dropoff_borough"))
     joined = per_pair.join(pz, F.col("pu_location_id") == F.col("_pz"), "left").join(

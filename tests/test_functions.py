@@ -214,3 +214,20 @@ def test_wall_clock_functions_ignore_session_zone(spark):
         assert rows[1].jan is True and rows[1].day == dt.date(2024, 1, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_positions_stay_unique_on_many_rows_with_other_columns(spark):
+    rows = spark.range(2_000_000).select((F.col("id") * 7919 % 2_000_003).alias("a"), F.col("id").alias("other"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            found = with_position(rows, [F.col("a")]).agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert tuple(found) == (2_000_000, 0, 1_999_999)
+
+
+def test_text_after_a_timestamp_gives_null(spark):
+    texts = spark.createDataFrame([("2024-01-02 03:04:05",), ("2024-01-02 03:04:05\n",)], "t string")
+    found = [r[0] is None for r in texts.select(normalize_timestamp("t", "yyyy-MM-dd HH:mm:ss")).collect()]
+    assert found == [False, True]

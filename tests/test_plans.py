@@ -19,7 +19,7 @@ JOBS = [
     retail.orders_slice, retail.customers_sorted_by_expression, retail.customers_missing_address,
     trips.trip_summary, trips.demand_by_weather, trips.weather_correlation, trips.impute_missing_trip_values,
     trips.trips_by_pickup_borough, trips.zone_lookup_misses, trips.trips_describe, trips.trips_histogram,
-    trips.trips_correlation_matrix, trips.fare_distance_fit, trips.trips_crosstab, trips.peak_hours,
+    trips.trips_correlation_matrix, trips.fare_distance_fit, trips.peak_hours,
     trips.trip_zone_flows, tweets.word_count_query, tweets.top_words_by_label, tweets.head_tail_subset,
     tweets.lexicon_sentiment_score, scraping.html_table_ragged, scraping.html_key_values,
     scraping.html_records, scraping.page_refetch_changes, indicator.region_top5_mean,
@@ -58,28 +58,3 @@ def test_top_n_is_limited_before_the_shuffle(spark, small_dir):
 def test_dimension_is_broadcast_after_pre_aggregation(spark, small_dir):
     text = plan_text(trips.trips_by_pickup_borough(spark, small_dir))
     assert "BroadcastHashJoin" in text and "partial_sum" in text
-
-
-def test_broadcast_only_within_the_checked_bound(spark):
-    from quarry.operators.relational import bounded_broadcast
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(100).withColumnRenamed("id", "k")
-        dim = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
-        within = plan_text(big.join(bounded_broadcast(dim, max_rows=10), "k"))
-        beyond = plan_text(big.join(bounded_broadcast(dim, max_rows=3), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
-
-
-def test_small_page_sets_are_spread_over_the_cores(spark):
-    from quarry.operators.html import unique_pages
-
-    pages = spark.createDataFrame([(i % 7, f"<p>{i}</p>") for i in range(40)], "page_id bigint, html string")
-    spread = unique_pages(pages.coalesce(1))
-    assert spread.count() == 7
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

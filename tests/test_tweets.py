@@ -39,10 +39,10 @@ def test_tokens_match_python_split(spark):
 
 def test_kv_lines_rules(spark):
     # Made-up count lines: good, padded, signed, bad count, no tab, two tabs.
-    lines = ["apple\t1", "  banana\t 2 ", "apple\t+1", "banana\tx", "orange\t1", "notab", "cherry\t3\t4", "\tlead"]
+    lines = ["river\t1", "  stone\t 2 ", "river\t+1", "stone\tx", "cloud\t1", "notab", "moss\t3\t4", "\tlead"]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     got = {r.word: r["count"] for r in sum_kv_lines(df).collect()}
-    assert got == {"apple": 2, "banana": 2, "orange": 1, "cherry": 0}
+    assert got == {"river": 2, "stone": 2, "cloud": 1, "moss": 0}
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
