@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.session import written_once
 
 #: Words that count as units of measurement.
 UNITS = (
@@ -76,7 +76,7 @@ def found_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: in
     """
     items = with_windows(benchmark.select("item_id", "text").filter("item_id IS NOT NULL").distinct(), width)
     items = with_values(items.withColumn("item_windows", F.size("windows")), width, "item_id", "item_windows")
-    items = staged(items.withColumnsRenamed({"pos": "item_pos", "words": "item_words"}), "benchmark-windows")
+    items = written_once(items.withColumnsRenamed({"pos": "item_pos", "words": "item_words"}), "benchmark-windows")
 
     slot = F.pmod("mark", F.lit(FILTER_SIZE))
     taken = {row.slot for row in items.select(slot.alias("slot")).distinct().collect()}  # at most FILTER_SIZE numbers

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.staging import staged
+from quarry.session import written_once
 from quarry.llm.words import ODD, list_array, mixed, shingle_sets, text_slices
 
 #: 40 bands of three permutations (six values): two sets of similarity 0.8 share no band in 5 of a million cases.
@@ -100,13 +100,13 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
     classes = signatures.filter("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
-    rows = staged(classes.select("class", "doc_id", "n", F.explode("bands").alias("bucket")), "near-buckets")
+    rows = written_once(classes.select("class", "doc_id", "n", F.explode("bands").alias("bucket")), "near-buckets")
     shared = rows.groupBy("bucket").agg(F.min("class").alias("hub"), F.max("class").alias("other")).filter("hub < other")
-    members = staged(rows.join(shared.select("bucket"), "bucket"), "near-members")
+    members = written_once(rows.join(shared.select("bucket"), "bucket"), "near-members")
 
     chosen = members.groupBy("class").agg(F.min("doc_id").alias("chosen"))
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen")).select("class", "text")
-    sets = staged(texts.mapInArrow(_sets(width), "class bigint, shingles array<bigint>").dropDuplicates(["class"]), "near-sets")
+    sets = written_once(texts.mapInArrow(_sets(width), "class bigint, shingles array<bigint>").dropDuplicates(["class"]), "near-sets")
 
     links = None
     members = members.select("bucket", "class", "n", F.col("class").alias("component"))
@@ -120,7 +120,7 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
             pairs = members.join(hubs.select("bucket", F.expr("h.class AS hub"), F.expr("h.n AS m"), F.expr("h.component AS to")), "bucket")
             pairs = pairs.filter("component <> to")
         pairs = pairs.filter(sized).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
-        found = staged(confirmed(pairs, sets, percent), "near-links")
+        found = written_once(confirmed(pairs, sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
         if extreme is None:
@@ -128,7 +128,7 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
         joined = members.drop("component").join(components, F.col("class") == F.col("node"), "left")
         joined = joined.select("bucket", "class", "n", F.coalesce("component", "class").alias("component"))
         open_ = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        members = staged(joined.join(open_.select("bucket"), "bucket"), "near-members")
+        members = written_once(joined.join(open_.select("bucket"), "bucket"), "near-members")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     row without doc_id has no component and is kept. An empty table gives an
     empty table.
     """
-    signatures = staged(
+    signatures = written_once(
         docs.select("doc_id", "text").mapInArrow(
             _signatures(width), "doc_id bigint, n_shingles bigint, class bigint, bands array<bigint>"
         ),

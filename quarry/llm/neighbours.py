@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.session import written_once
 
 #: Vectors on which rotations are learned, rotations (each gives one bit per dimension), and bits of a substring.
 SAMPLE, ROTATIONS, SUBSTRING = 5_000, 4, 8
@@ -109,7 +109,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     def usable(df: DataFrame) -> DataFrame:
         return df.filter("vec_id IS NOT NULL AND embedding IS NOT NULL").filter(fine).select("vec_id", numbers.alias("v")).dropDuplicates(["vec_id"])
 
-    rows, asked = staged(usable(vectors), "vectors"), usable(queries)
+    rows, asked = written_once(usable(vectors), "vectors"), usable(queries)
     size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.session import written_once
 from quarry.llm.words import span_hashes, text_slices
 
 END_OF_TEXT = "<|endoftext|>"
@@ -223,11 +223,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, en
     spark = docs.sparkSession
     kinds = "doc_id bigint, piece int, start bigint, length bigint, nth bigint, ids binary"
     pieces = docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_dir, capacity, end_id), kinds)
-    pieces = staged(pieces.withColumn("part", F.spark_partition_id()), "token-pieces")
+    pieces = written_once(pieces.withColumn("part", F.spark_partition_id()), "token-pieces")
 
     tasks = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = staged(tasks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "token-piece-counts")
+    tasks = written_once(tasks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "token-piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in tasks.groupBy("length").agg(F.sum("n")).collect():  # one row per length at most
         counts[length] = n

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.session import written_once
 from quarry.llm.words import shingle_sets, text_slices, word_hashes
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -121,7 +121,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "terms array<struct<term: bigint, value: bigint, start: bigint, end: bigint>>"
     )
     texts = docs.select("doc_id", "text")
-    found = staged(texts.mapInArrow(_scan, kinds), "personal-data")
+    found = written_once(texts.mapInArrow(_scan, kinds), "personal-data")
     near = found.filter("doc_id IS NOT NULL").select("doc_id", F.explode("terms").alias("t")).select("doc_id", "t.*")
     pairs = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("both")).filter(F.col("both") >= LEAST_DOCS)
     frequencies = texts.select("text").mapInArrow(_document_frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))

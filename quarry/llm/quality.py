@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.session import written_once
 from quarry.llm.words import mixed, span_hashes, text_slices, windows, word_spans
 
 #: Hash buckets for words, and for runs of three word shapes after them.
@@ -118,7 +118,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.n
     """``doc_id, log_weight, key`` of every document, the fitted ratios and the threshold for ``key``."""
     ratios = fit_log_ratios(docs, labels)
     scored = docs.select("doc_id", log_weight(F.coalesce("text", F.lit("")), ratios).alias("log_weight"))
-    scored = staged(scored.withColumn("key", selection_key(F.col("log_weight"))), "document-weights")
+    scored = written_once(scored.withColumn("key", selection_key(F.col("log_weight"))), "document-weights")
     return scored, ratios, selection_threshold(scored)
 
 
