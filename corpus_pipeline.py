@@ -17,7 +17,7 @@ from quarry.llm.lines import drop_repeated_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import good_documents
-from quarry.llm.staging import staged
+from quarry.session import written_once
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -60,5 +60,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the documents in ``tables``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables), f"corpus-{name}")
+        docs = written_once(stage(spark, docs, tables), f"corpus-{name}")
     return docs
