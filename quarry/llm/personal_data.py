@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import written_once
-from quarry.llm.words import shingle_sets, text_slices, word_hashes
+from quarry.llm.words import shingle_sets, text_slices, windows, word_hashes
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -75,9 +75,10 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
         low, high = max(0, start - REACH), end + REACH
         found = [m for m in WORD.finditer(text, low, high) if m.end() <= start or m.start() >= end]
         found = [m for m in found if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        hashes = word_hashes([text[start:end].encode(), *(m[0].encode() for m in found)])
-        value = int(np.bitwise_xor.reduce(hashes[0][: hashes[1][0]]).view(np.int64))
-        out += [{"term": t, "value": value, "start": m.start(), "end": m.end()} for t, m in zip(hashes[0][hashes[1][0] :].view(np.int64).tolist(), found)]
+        hashes, counts = word_hashes([text[start:end].encode(), *(m[0].encode() for m in found)])
+        value = int(windows(hashes[: counts[0]], int(counts[0]))[0].view(np.int64))
+        terms = windows(hashes[counts[0] :], 1).view(np.int64).tolist()  # as in the document frequencies
+        out += [{"term": term, "value": value, "start": m.start(), "end": m.end()} for term, m in zip(terms, found)]
     return out
 
 

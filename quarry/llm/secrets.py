@@ -28,7 +28,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 IDENTIFIER = re.compile(r"[A-Za-z0-9_-]{6,}")
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: Documents read for training, and the mean log-likelihood ratio per character from which a string counts as random.
-TRAINING_DOCS, RATIO = 5_000, 0.5
+#: It must also have a few different characters, unlike a ruled line.
+TRAINING_DOCS, RATIO, DIFFERENT = 5_000, 3.0, 8
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -48,12 +49,13 @@ def codes(text: str) -> np.ndarray:
 
 
 def transition_model(samples: Iterable[str]) -> np.ndarray:
-    """Log probabilities of each character after each other one, smoothed by one count."""
-    counts = np.ones((len(ALPHABET), len(ALPHABET)))
+    """Log probabilities of each character after each other one; rare ones lean on how common the character is at all."""
+    counts = np.zeros((len(ALPHABET), len(ALPHABET)))
     for sample in samples:
         chain = codes(sample)
         np.add.at(counts, (chain[:-1], chain[1:]), 1)
-    return np.log(counts / counts.sum(1, keepdims=True))
+    common = (counts.sum(0) + 1) / (counts.sum() + len(ALPHABET))
+    return np.log((counts + 10 * common) / (counts.sum(1, keepdims=True) + 10))
 
 
 def log_ratio(candidate: str, ratios: np.ndarray) -> float:
@@ -66,15 +68,15 @@ def training_samples(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Labelled samples: random strings and identifiers.
 
     Random ones are drawn from the usual alphabets of keys. Identifiers are
-    words of at most ``TRAINING_DOCS`` documents outside the known secrets,
-    joined in pairs as programmers do, 200 distinct ones of a document.
+    words that recur in at most ``TRAINING_DOCS`` documents, outside the known
+    secrets, also joined in pairs as programmers do.
     """
     rng = np.random.default_rng(5)
     alphabets = [string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, ALPHABET]
     random = ["".join(rng.choice(list(alphabets[i % 4]), 40)) for i in range(4000)]
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER.pattern), F.lit(0)))
     rows = docs.filter("text IS NOT NULL").limit(TRAINING_DOCS).select(F.slice(words, 1, 200).alias("words"))
-    counted = rows.select(F.explode("words").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(20_000)
+    counted = rows.select(F.explode("words").alias("word")).groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(20_000)
     words = [row.word for row in counted.collect() if not HEX.search(row.word) and not ACCESS.search(row.word)]
     return random, words + [f"{a}_{b}" for a, b in zip(words, words[1:])] + [a + b.title() for a, b in zip(words, words[2:])]
 
@@ -98,7 +100,8 @@ def _scan(ratios: np.ndarray):
                 base = known_spans(text)
                 extra = [
                     (m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-                    if not any(start < m.end() and m.start() < end for start, _, end in base) and log_ratio(m[0], ratios) >= RATIO
+                    if len(set(m[0])) >= DIFFERENT and log_ratio(m[0], ratios) >= RATIO
+                    and not any(start < m.end() and m.start() < end for start, _, end in base)
                 ]
                 found = [kind for _, kind, _ in base]
                 digest = hashlib.sha256(joined(base).encode()).hexdigest()
