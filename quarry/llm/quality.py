@@ -1,8 +1,10 @@
 """Selection of good documents by importance resampling.
 
 Two generative models over hashed features, one of labelled good text and one
-of all labelled text, give every document a log importance weight. Gumbel
-top-k then draws as many documents as the weights call for.
+of all labelled text, give every document a log importance weight. A second
+pair of models, of harmless and of all well-written text, sees only the words
+that mark toxic text, so a few of them count in a long text too. Gumbel top-k
+then draws as many documents as the weights call for.
 """
 
 from __future__ import annotations
@@ -20,21 +22,26 @@ from quarry.llm.words import mixed, span_hashes, text_slices, windows, word_span
 
 #: Hash buckets for words, and for runs of three word shapes after them.
 WORD_BUCKETS, SHAPE_BUCKETS = 1 << 17, 1 << 12
+FEATURES = WORD_BUCKETS + SHAPE_BUCKETS
 #: Labelled documents used for fitting, chosen by a hash of their id.
 MAX_LABELLED = 20_000
+#: Log ratio below which a word marks toxic text; weaker differences are chance.
+MARKED = -2.0
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts in a row, and the number of words of each text.
 
-    Each word gives two features: its own hash, and the shapes of it and the
-    two words before it (length, last byte, and whether it repeats the word
-    before), which describe markup, symbols and repetition that no word list can.
+    Each word gives two features: its hash, in lower case and without a mark at
+    its end, and the shapes of it and the two words before it (length, last
+    byte, and whether it repeats the word before), which describe markup,
+    symbols and repetition that no word list can.
     """
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     starts, ends = word_spans(data)
-    hashes = span_hashes(data, starts, ends)
-    kinds = np.where(np.isin(data, LETTERS), 0, data)[ends - 1].astype(np.uint64) if len(ends) else hashes
+    kinds = np.where(np.isin(data, LETTERS), 0, data)[ends - 1].astype(np.uint64) if len(ends) else np.zeros(0, np.uint64)
+    lower = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
+    hashes = span_hashes(lower, starts, ends - ((kinds > 0) & (ends - starts > 1)))
     repeats = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)]
     shapes = mixed(kinds * np.uint64(64) + np.minimum(ends - starts, 20).astype(np.uint64) * np.uint64(2) + repeats)
     shapes = windows(np.concatenate([np.zeros(2, np.uint64), shapes]), 3) if len(shapes) else shapes
@@ -47,38 +54,52 @@ LETTERS = np.array([i for i in range(256) if i >= 128 or chr(i).isalnum()])
 
 
 def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, WORD_BUCKETS + SHAPE_BUCKETS), np.int64)
+    """Uses of each feature in all text (``n``) and in ``good`` text, and well-written documents with each word: all and ``harmless``.
+
+    The number after the last feature stands for the documents themselves.
+    """
+    counts = np.zeros((4, FEATURES + 1), np.int64)
     for rows, texts in text_slices(batches):
         found, words = features(texts)
-        good = np.repeat(np.array(rows.column("good").to_pylist(), bool), words)
-        counts[0] += np.bincount(found.ravel(), minlength=counts.shape[1])
-        counts[1] += np.bincount(found[good].ravel(), minlength=counts.shape[1])
-    seen = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["feature", "n", "good"])
+        good, written = (np.array(rows.column(name).to_pylist(), bool) for name in ("good", "written"))
+        doc = np.repeat(np.arange(len(texts)), words)
+        of, word = np.divmod(np.unique(doc * WORD_BUCKETS + found[:, 0]), WORD_BUCKETS)
+        used = (found, found[good[doc]], word[written[of]], word[good[of]])
+        counts += [np.bincount(numbers.ravel(), minlength=FEATURES + 1) for numbers in used]
+        counts[2:, FEATURES] += written.sum(), good.sum()
+    seen = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, counts[:, seen])], ["feature", "n", "good", "docs", "harmless"])
 
 
 def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log of the good model over the model of all text, one number per feature.
+    """Log ratios of both pairs of models, one number per feature: good over all text, and harmless over all well-written text.
 
-    Fitted on at most ``MAX_LABELLED`` labelled documents. A document is good
-    if ``quality`` is 1 and it isn't ``toxic``.
+    Fitted on at most ``MAX_LABELLED`` labelled documents; exact copies count
+    once. A document is good if ``quality`` is 1 and it isn't ``toxic``. The
+    second ratio is 0 for all but the words that mark toxic text.
     """
-    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
-    chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.min(good).alias("good"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
+    written = F.col("quality") == 1
+    good = written & (F.coalesce("toxic", F.lit(0)) == 0)
+    chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("id"))
+    chosen = chosen.agg(F.min(good).alias("good"), F.min(written).alias("written")).orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    counts = sample.select("text", "good").mapInArrow(_feature_counts, "feature bigint, n bigint, good bigint")
-    table = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toPandas()  # one row per feature
-    seen = np.zeros((2, WORD_BUCKETS + SHAPE_BUCKETS))
-    seen[:, table["feature"].to_numpy(np.int64)] = table[["n", "good"]].to_numpy(float).T
+    sample = sample.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "good", "written"]).select("text", "good", "written")
+    counts = sample.mapInArrow(_feature_counts, "feature bigint, n bigint, good bigint, docs bigint, harmless bigint")
+    sums = [F.sum(name).alias(name) for name in ("n", "good", "docs", "harmless")]
+    table = counts.groupBy("feature").agg(*sums).toPandas()  # one row per feature
+    found = np.zeros((4, FEATURES + 1))
+    found[:, table["feature"].to_numpy(np.int64)] = table[["n", "good", "docs", "harmless"]].to_numpy(float).T
+    seen, (with_word, harmless) = found[:2, :FEATURES], found[2:, :FEATURES]
     for part in (slice(0, WORD_BUCKETS), slice(WORD_BUCKETS, None)):
         seen[:, part] += seen[:, part].sum(1, keepdims=True) * 1e-6 + 1e-9
         seen[:, part] /= seen[:, part].sum(1, keepdims=True)
-    return np.log(seen[1] / seen[0]).astype(np.float32)
+    share = (found[3, FEATURES] + 1) / (found[2, FEATURES] + 1)
+    marks = np.log((harmless + share) / ((with_word + 1) * share))
+    return np.stack([np.log(seen[1] / seen[0]), np.where(marks < MARKED, marks, 0)], 1).astype(np.float32)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """The log importance weight of a text: the sum of its features' log ratios."""
+    """The log importance weight of a text, at most 0: the sums of its features' log ratios under both pairs of models."""
 
     @F.pandas_udf("double")
     def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -87,27 +108,27 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
             rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string())], ["text"])
             for _, texts in text_slices([rows]):
                 found, words = features(texts)
-                upto = np.concatenate([[0.0], np.cumsum(ratios[found].sum(1, dtype=np.float64))])
-                sums.append(np.diff(upto[np.concatenate([[0], np.cumsum(words)])]))
+                upto = np.concatenate([np.zeros((1, 2)), np.cumsum(ratios[found].sum(1, dtype=np.float64), 0)])
+                sums.append(np.minimum(np.diff(upto[np.concatenate([[0], np.cumsum(words)])], axis=0), 0).sum(1))
             yield pd.Series(np.concatenate([*sums, np.zeros(0)]))
 
     return weight(text)
 
 
 def selection_key(weight: Column, seed: int = 7) -> Column:
-    """Log weight (at most 0: as good as good text) plus Gumbel noise that depends only on the doc_id."""
+    """Log weight (0: as good as good text) plus Gumbel noise that depends only on the doc_id."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return F.least(weight, F.lit(0.0)) - F.log(-F.log(uniform))
+    return weight - F.log(-F.log(uniform))
 
 
 def selection_threshold(scored: DataFrame, bins_per_unit: int = 1000) -> float:
     """The key from which on documents are drawn.
 
-    As many are drawn as the weights add up to, each counting at most 1. The
+    As many are drawn as the weights add up to. The
     place of the last one is read off counts per thousandth of a key unit,
     between -100 and 100.
     """
-    size = scored.agg(F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()[0] or 0.0
+    size = scored.agg(F.sum(F.exp("log_weight"))).first()[0] or 0.0
     place = F.floor(F.greatest(F.lit(-100.0), F.least(F.lit(100.0), "key")) * bins_per_unit)
     counts = scored.groupBy(place.alias("bin")).count().toPandas().sort_values("bin", ascending=False)
     drawn = counts["bin"][counts["count"].cumsum() <= round(size)]

@@ -38,3 +38,13 @@ def test_neighbours_match_all_inner_products(spark):
     assert hits >= 0.9 * len(found) and len(found) == 75 * 20
     assert (found.query_id != found.vec_id).all()
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_a_few_toxic_words_reject_a_long_text(spark):
+    picked = np.random.default_rng(1).integers(40, size=(200, 200))
+    texts = [" ".join(f"word{k}" for k in row) for row in picked]  # made up, like the insult below
+    rows = [(i, text + " Blorf, blorf!" * (i % 5 == 0)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    kept = [row.doc_id for row in good_documents(docs, labels).filter("doc_id >= 100").collect()]
+    assert sum(i % 5 == 0 for i in kept) <= 2 and sum(i % 5 > 0 for i in kept) >= 75
