@@ -28,8 +28,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     ``min_docs`` distinct documents stays only in the largest doc_id holding
     it. Keys are compared by 128 bits of hash, so no line text is shuffled; a
     line that a third of all documents hold is combined before it meets
-    other tasks, and the join back is an ordinary one that adaptive execution
-    can split.
+    other tasks. The shared lines are written before they are joined back, as
+    adaptive execution splits a hot key only between two plain shuffles.
     """
     lines = docs.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.posexplode_outer(F.split(F.col("text"), "\n", -1)).alias("pos", "line")
@@ -47,7 +47,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
         .filter(F.col("n_docs") >= min_docs)
     )
     return (
-        keys.join(shared, ["h1", "h2"])
+        keys.join(written_once(shared, "shared-lines"), ["h1", "h2"])
         .filter(F.col("doc_id") != F.col("keeper"))
         .groupBy(F.col("doc_id").alias("line_doc"))
         .agg(F.collect_set("pos").alias("line_positions"))
