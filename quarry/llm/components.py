@@ -13,18 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until every component is a star: each node's larger
     neighbours are linked to its smallest neighbour, then its smaller ones
-    are. The minimum per node is combined before the shuffle, and a hub with
-    very many neighbours meets it in an ordinary join, which adaptive
-    execution can split. Each round is written to shared storage.
+    are. The minimum per node is combined before the shuffle and written, so a
+    hub with very many neighbours meets it in a join of two plain shuffles,
+    which adaptive execution can split. Each round is written to shared storage.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = written_once(edges, "component-edges")
     while not _stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        large = both.filter("v > u").join(written_once(lowest, "component-lowest"), "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
+        small = large.join(written_once(lowest, "component-lowest"), "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
         edges = written_once(small.filter("u <> v").distinct(), "component-edges")
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)

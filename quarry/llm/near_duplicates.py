@@ -95,14 +95,15 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
     not listed. First every class is compared with the bucket's smallest one,
     then with its largest among those not yet connected to it; what remains
     are the few classes of a bucket that still lie in different components,
-    and only these are compared pair by pair.
+    and only these are compared pair by pair. What is known of each bucket is
+    written before a join, so that adaptive execution can split large buckets.
     """
     classes = signatures.filter("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
     rows = written_once(classes.select("class", "doc_id", "n", F.explode("bands").alias("bucket")), "near-buckets")
     shared = rows.groupBy("bucket").agg(F.min("class").alias("hub"), F.max("class").alias("other")).filter("hub < other")
-    members = written_once(rows.join(shared.select("bucket"), "bucket"), "near-members")
+    members = written_once(rows.join(written_once(shared.select("bucket"), "near-shared"), "bucket"), "near-members")
 
     chosen = members.groupBy("class").agg(F.min("doc_id").alias("chosen"))
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen")).select("class", "text")
@@ -117,8 +118,8 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
             pairs = members.join(other, "bucket").filter("component < to")
         else:
             hubs = members.groupBy("bucket").agg(extreme(F.struct("class", "n", "component")).alias("h"))
-            pairs = members.join(hubs.select("bucket", F.expr("h.class AS hub"), F.expr("h.n AS m"), F.expr("h.component AS to")), "bucket")
-            pairs = pairs.filter("component <> to")
+            hubs = hubs.select("bucket", F.expr("h.class AS hub"), F.expr("h.n AS m"), F.expr("h.component AS to"))
+            pairs = members.join(written_once(hubs, "near-hubs"), "bucket").filter("component <> to")
         pairs = pairs.filter(sized).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
         found = written_once(confirmed(pairs, sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
@@ -128,7 +129,7 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
         joined = members.drop("component").join(components, F.col("class") == F.col("node"), "left")
         joined = joined.select("bucket", "class", "n", F.coalesce("component", "class").alias("component"))
         open_ = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        members = written_once(joined.join(open_.select("bucket"), "bucket"), "near-members")
+        members = written_once(joined.join(written_once(open_.select("bucket"), "near-open"), "bucket"), "near-members")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
