@@ -217,12 +217,23 @@ LEFT JOIN (SELECT * FROM shop_orders
 """
 
 
+def _without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The customers that none of the orders names."""
+    named = orders.select(F.col("customer_id").alias("_named")).filter("_named IS NOT NULL").distinct()
+    return customers.join(named, F.col("customer_id") == F.col("_named"), "left_anti")
+
+
 def customers_left_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with the orders of a month (LEFT JOIN), keeping customers without any.
+
+    Planned as an inner join plus the customers without orders: adaptive
+    execution can split the orders of one busy customer only in an inner join.
+    """
     c = _t(spark, data_dir, "shop_customers").select("customer_id", "customer_name")
     o = _t(spark, data_dir, "shop_orders").filter(
         (F.col("order_date") >= _date("2024-03-01")) & (F.col("order_date") < _date("2024-04-01"))
     ).select("customer_id", "order_id", "order_date")
-    return c.join(o, "customer_id", "left").select(
+    return o.join(c, "customer_id").unionByName(_without_orders(c, o), allowMissingColumns=True).select(
         "customer_id",
         "customer_name",
         "order_id",
@@ -267,18 +278,19 @@ FULL OUTER JOIN (SELECT * FROM shop_customers WHERE starts_with(postal_code, '1'
 
 
 def orders_full_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week's orders and the customers of one postal area, matched where possible (FULL JOIN).
+
+    Planned as a left join from the orders plus the customers without orders,
+    so that the orders of a busy customer, or of none, can be split.
+    """
     o = _t(spark, data_dir, "shop_orders").filter(
         F.col("order_date").between(_date("2024-06-01"), _date("2024-06-07"))
     ).select("order_id", "order_date", "customer_id")
     c = _t(spark, data_dir, "shop_customers").filter(F.col("postal_code").startswith("1")).select(
         "customer_id", "customer_name"
     )
-    joined = o.alias("o").join(c.alias("c"), F.col("o.customer_id") == F.col("c.customer_id"), "full")
-    return joined.select(
-        "o.order_id",
-        "o.order_date",
-        F.coalesce(F.col("o.customer_id"), F.col("c.customer_id")).alias("customer_id"),
-        "c.customer_name",
+    return o.join(c, "customer_id", "left").unionByName(_without_orders(c, o), allowMissingColumns=True).select(
+        "order_id", "order_date", "customer_id", "customer_name"
     )
 
 

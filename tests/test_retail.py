@@ -85,3 +85,15 @@ def test_customer_changes_chain(spark, small_dir, tmp_path):
     new_ids = sorted(r.customer_id for r in second.filter("city = 'Newtown'").collect())
     assert new_ids == list(range(top + 1, top + 11))
     assert first.count() + 5 == second.count()
+
+
+def test_outer_joins_keep_every_row(spark, tmp_path):
+    customers = [(1, "Ada", "10"), (2, "Bo", "11"), (3, "Cy", "20"), (None, "Di", "12")]
+    spark.createDataFrame(customers, "customer_id bigint, customer_name string, postal_code string").write.parquet(f"{tmp_path}/shop_customers.parquet")
+    orders = [(7, 1, "2024-03-05"), (8, 1, "2024-03-05"), (9, None, "2024-03-05"), (10, 1, "2024-06-02"), (11, None, "2024-06-02"), (12, 3, "2024-06-02")]
+    orders = spark.createDataFrame(orders, "order_id bigint, customer_id bigint, day string")
+    orders.selectExpr("order_id", "customer_id", "date(day) AS order_date").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    left = {(r.customer_name, r.order_label) for r in R.customers_left_orders(spark, str(tmp_path)).collect()}
+    assert left == {("Ada", "7"), ("Ada", "8"), ("Bo", "no order"), ("Cy", "no order"), ("Di", "no order")}
+    full = [(r.order_id, r.customer_id, r.customer_name) for r in R.orders_full_customers(spark, str(tmp_path)).collect()]
+    assert sorted(full, key=str) == sorted([(10, 1, "Ada"), (11, None, None), (12, 3, None), (None, 2, "Bo"), (None, None, "Di")], key=str)
