@@ -1,7 +1,7 @@
 """Selection of good documents by importance resampling.
 
 Two generative models over hashed features, one of labelled good text and one
-of all labelled text, give every document a log importance weight. A second
+of all text, give every document a log importance weight. A second
 pair of models, of harmless and of all well-written text, sees only the words
 that mark toxic text, so a few of them count in a long text too. Gumbel top-k
 then draws as many documents as the weights call for.
@@ -54,17 +54,18 @@ LETTERS = np.array([i for i in range(256) if i >= 128 or chr(i).isalnum()])
 
 
 def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each feature in all text (``n``) and in ``good`` text, and well-written documents with each word: all and ``harmless``.
+    """Uses of each feature in the corpus (``n``) and in ``good`` text, and well-written documents with each word: all and ``harmless``.
 
+    Rows of the ``corpus`` count for the first, labelled rows for the others.
     The number after the last feature stands for the documents themselves.
     """
     counts = np.zeros((4, FEATURES + 1), np.int64)
     for rows, texts in text_slices(batches):
         found, words = features(texts)
-        good, written = (np.array(rows.column(name).to_pylist(), bool) for name in ("good", "written"))
+        corpus, good, written = (np.array(rows.column(name).to_pylist(), bool) for name in ("corpus", "good", "written"))
         doc = np.repeat(np.arange(len(texts)), words)
-        of, word = np.divmod(np.unique(doc * WORD_BUCKETS + found[:, 0]), WORD_BUCKETS)
-        used = (found, found[good[doc]], word[written[of]], word[good[of]])
+        of, word = np.divmod(np.unique((doc * WORD_BUCKETS + found[:, 0])[written[doc]]), WORD_BUCKETS)
+        used = (found[corpus[doc]], found[good[doc]], word, word[good[of]])
         counts += [np.bincount(numbers.ravel(), minlength=FEATURES + 1) for numbers in used]
         counts[2:, FEATURES] += written.sum(), good.sum()
     seen = np.flatnonzero(counts.any(0))
@@ -74,28 +75,38 @@ def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log ratios of both pairs of models, one number per feature: good over all text, and harmless over all well-written text.
 
-    Fitted on at most ``MAX_LABELLED`` labelled documents; exact copies count
-    once. A document is good if ``quality`` is 1 and it isn't ``toxic``. The
-    second ratio is 0 for all but the words that mark toxic text.
+    The model of all text counts every document. The others are fitted on at
+    most ``MAX_LABELLED`` labelled documents, where exact copies count once. A
+    document is good if ``quality`` is 1 and it isn't ``toxic``. The second
+    ratio is 0 for all but the words that mark toxic text, and without good
+    text both are 0.
     """
     written = F.col("quality") == 1
     good = written & (F.coalesce("toxic", F.lit(0)) == 0)
     chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("id"))
     chosen = chosen.agg(F.min(good).alias("good"), F.min(written).alias("written")).orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    sample = sample.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "good", "written"]).select("text", "good", "written")
-    counts = sample.mapInArrow(_feature_counts, "feature bigint, n bigint, good bigint, docs bigint, harmless bigint")
+    sample = sample.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "good", "written"]).select("text", F.lit(False).alias("corpus"), "good", "written")
+    corpus = docs.select("text", F.lit(True).alias("corpus"), F.lit(False).alias("good"), F.lit(False).alias("written"))
+    counts = corpus.union(sample).mapInArrow(_feature_counts, "feature bigint, n bigint, good bigint, docs bigint, harmless bigint")
     sums = [F.sum(name).alias(name) for name in ("n", "good", "docs", "harmless")]
     table = counts.groupBy("feature").agg(*sums).toPandas()  # one row per feature
     found = np.zeros((4, FEATURES + 1))
     found[:, table["feature"].to_numpy(np.int64)] = table[["n", "good", "docs", "harmless"]].to_numpy(float).T
     seen, (with_word, harmless) = found[:2, :FEATURES], found[2:, :FEATURES]
+    if not seen[1].any():
+        return np.zeros((FEATURES, 2), np.float32)
+    ratio = np.zeros(FEATURES)
     for part in (slice(0, WORD_BUCKETS), slice(WORD_BUCKETS, None)):
-        seen[:, part] += seen[:, part].sum(1, keepdims=True) * 1e-6 + 1e-9
-        seen[:, part] /= seen[:, part].sum(1, keepdims=True)
+        uses = seen[1, part].sum()
+        least = max(1, uses * 1e-6)
+        expected = seen[0, part] / seen[0, part].sum() * uses + least
+        ratio[part] = np.log((seen[1, part] + least) / expected)
+        chance = 1 / np.sqrt(expected)  # what a good sample smaller than the corpus misses by chance isn't held against a text
+        ratio[part] = np.where(ratio[part] < 0, np.minimum(ratio[part] + chance, 0), ratio[part])
     share = (found[3, FEATURES] + 1) / (found[2, FEATURES] + 1)
     marks = np.log((harmless + share) / ((with_word + 1) * share))
-    return np.stack([np.log(seen[1] / seen[0]), np.where(marks < MARKED, marks, 0)], 1).astype(np.float32)
+    return np.stack([ratio, np.where(marks < MARKED, marks, 0)], 1).astype(np.float32)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:

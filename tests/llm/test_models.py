@@ -48,3 +48,11 @@ def test_a_few_toxic_words_reject_a_long_text(spark):
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(100)], "doc_id bigint, quality int, toxic int")
     kept = [row.doc_id for row in good_documents(docs, labels).filter("doc_id >= 100").collect()]
     assert sum(i % 5 == 0 for i in kept) <= 2 and sum(i % 5 > 0 for i in kept) >= 75
+
+
+def test_frequent_text_of_an_unlabelled_kind_is_rejected(spark):
+    picked = np.random.default_rng(2).integers(40, size=(300, 50))
+    rows = [(i, " ".join(f"{'junk' if i >= 200 else 'word'}{k}" for k in row)) for i, row in enumerate(picked)]  # made up
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    kept = [row.doc_id for row in good_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), labels).collect()]
+    assert sum(i >= 200 for i in kept) <= 5 and sum(i < 200 for i in kept) >= 180
