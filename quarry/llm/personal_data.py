@@ -100,10 +100,10 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of a slice that hold each word, trimmed of the punctuation after it."""
+    """Documents of a slice that hold each term, whatever signs stand beside it."""
     for _, texts in text_slices(batches, 12_000_000):
-        trimmed = [re.sub(rb"[.,;:!?]+(?=\s|$)", b"", text) for text in texts]
-        terms, counts = np.unique(np.concatenate([*shingle_sets(trimmed, 1), np.zeros(0, np.uint64)]), return_counts=True)
+        words = [" ".join(WORD.findall(text.decode())).encode() for text in texts]
+        terms, counts = np.unique(np.concatenate([*shingle_sets(words, 1), np.zeros(0, np.uint64)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
 
 

@@ -42,6 +42,13 @@ def test_terms_that_reveal_a_value_are_reported(spark):
     assert found[5] == found[20] == ""
 
 
+def test_terms_in_brackets_are_counted(spark):
+    rows = [(i, f"Write to (Quixobert) at quix@example.org, number {'abcdefg'[i]}") for i in range(4)]
+    rows += [(i, "They write about the number of letters") for i in range(4, 20)]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[0] == "email:24:40,term:10:19"
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, None)]
     rows += [(i, PROSE) for i in range(4, 60)] + [(60, "He is a licensed driver of version two.")]
