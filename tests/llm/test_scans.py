@@ -66,3 +66,13 @@ def test_benchmark_items_with_other_values(spark):
     assert {1, 2} <= set(found) <= {1, 2, 3}
     assert found.get(3, 0) < found[2]
     assert found_items(spark.createDataFrame(rows, SCHEMA), benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_items_with_other_amounts_and_longer_names(spark):
+    words = "a man pays for some bread and milk with $12 at the old shop then gets back change of -5 coins from them".split()
+    amounts = " ".join(words)
+    place = "how many trains leave from Boston each morning if one more goes out every half hour"
+    benchmark = spark.createDataFrame([(1, amounts), (2, place)], "item_id bigint, text string")
+    rows = [(1, amounts.replace("$12", "€30").replace("-5", "7")), (2, place.replace("Boston", "New York")), (3, PROSE), (4, f"Title Of A Text {place}")]
+    found = {(r.doc_id, r.item_id) for r in found_items(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (4, 2)}
