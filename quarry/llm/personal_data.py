@@ -3,8 +3,8 @@
 Addresses and numbers are found by pattern. How strongly a term reveals a
 protected value is then estimated from the whole corpus: the share of the
 documents with the term in which it stands near that value. Terms above a
-disclosure threshold are reported too, so that they can be generalised or
-removed with the value itself.
+disclosure threshold are replaced by a general type wherever they occur, like
+the values themselves.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone", "term")
-WORD = re.compile(r"[^\W\d_]{4,}")
+LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{4,}")
 #: Characters on each side of a value in which terms are considered, documents that must show a pair, and the disclosure threshold.
 REACH, LEAST_DOCS, DISCLOSURE = 60, 3, 0.5
+#: Places of the filter that a term passes before the joins; the size doesn't depend on the corpus.
+FILTER_SIZE = 1 << 19
 
 
 def email_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -68,73 +71,114 @@ def joined(spans: Iterable[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Words near each value: hash of the word, hash of the value, and the word's place."""
-    out = []
-    for _, start, end in spans:
-        low, high = max(0, start - REACH), end + REACH
-        found = [m for m in WORD.finditer(text, low, high) if m.end() <= start or m.start() >= end]
-        found = [m for m in found if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        hashes, counts = word_hashes([text[start:end].encode(), *(m[0].encode() for m in found)])
-        value = int(windows(hashes[: counts[0]], int(counts[0]))[0].view(np.int64))
-        terms = windows(hashes[counts[0] :], 1).view(np.int64).tolist()  # as in the document frequencies
-        out += [{"term": term, "value": value, "start": m.start(), "end": m.end()} for term, m in zip(terms, found)]
-    return out
+def without_spans(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of all spans."""
+    parts, done = [], 0
+    for _, start, end in sorted(spans, key=lambda span: span[1:]):
+        parts += [text[done:start], " " * (end - max(done, start))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-TERMS = pa.list_(pa.struct([(name, pa.int64()) for name in ("term", "value", "start", "end")]))
+def sanitised(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with the kind of each span in its place, as in ``[email]``; overlapping spans become one."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1:]):
+        if start >= done:
+            parts += [text[done:start], f"[{KINDS[kind]}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def term_hashes(terms: list[str]) -> np.ndarray:
+    """One hash per term, the same as in the sets of terms of whole texts."""
+    return windows(word_hashes([" ".join(terms).encode()])[0], 1)
+
+
+def _nearby_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, hash of a term and hash of the value that it stands near."""
+    for rows, texts in text_slices(batches):
+        row, values, terms = [], [], []
+        for i, text in enumerate(raw.decode() for raw in texts):
+            spans = pattern_spans(text)
+            bare = without_spans(text, spans) if spans else text
+            for _, start, end in spans:
+                high = end + REACH
+                near = [m[0] for m in WORD.finditer(bare, max(0, start - REACH), high) if m.end() < high or not LETTER.match(bare, high)]
+                values += [int.from_bytes(hashlib.blake2b(text[start:end].lower().encode(), digest_size=8).digest(), "little", signed=True)] * len(near)
+                row += [i] * len(near)
+                terms += near
+        columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), pa.array(term_hashes(terms).view(np.int64)), pa.array(values, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "term", "value"])
+
+
+def _terms_among(wanted: np.ndarray):
+    """``doc_id``, ``copy`` and hash of each distinct term of a text whose place in ``wanted`` is set."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            words = [" ".join(WORD.findall(text.decode())).encode() for text in texts]
+            sets = [terms[wanted[terms % np.uint64(len(wanted))]] for terms in shingle_sets(words, 1)]
+            row = pa.array(np.repeat(np.arange(len(sets)), [len(terms) for terms in sets]))
+            terms = pa.array(np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(row), rows.column("copy").take(row), terms], ["doc_id", "copy", "term"])
+
+    return run
+
+
+def _sanitise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         out = []
-        for raw in texts:
+        for raw, revealing, given in zip(texts, rows.column("terms").to_pylist(), rows.column("text").is_valid().to_pylist()):
             text = raw.decode()
             spans = pattern_spans(text)
             kinds = [kind for kind, _, _ in spans]
-            base = joined(spans)
-            out.append((*(kinds.count(k) for k in range(4)), hashlib.sha256(base.encode()).hexdigest(), base, nearby_terms(text, spans)))
-        *plain, terms = zip(*out)
-        names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "terms"]
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, plain), pa.array(terms, TERMS)], names)
-
-
-def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of a slice that hold each term, whatever signs stand beside it."""
-    for _, texts in text_slices(batches, 12_000_000):
-        words = [" ".join(WORD.findall(text.decode())).encode() for text in texts]
-        terms, counts = np.unique(np.concatenate([*shingle_sets(words, 1), np.zeros(0, np.uint64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+            base, extra = joined(spans), []
+            if revealing:
+                words = list(WORD.finditer(without_spans(text, spans)))
+                marked = np.isin(term_hashes([m[0] for m in words]).view(np.int64), revealing)
+                extra = [(4, m.start(), m.end()) for m, hit in zip(words, marked) if hit]
+            digest = hashlib.sha256(base.encode()).hexdigest()
+            out.append((*(kinds.count(k) for k in range(4)), digest, joined(spans + extra), sanitised(text, spans + extra) if given else None))
+        *plain, clean = zip(*out)
+        names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "text"]
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, plain), pa.array(clean, pa.string())], names)
+
+
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """``copy, terms``: hash of each text that holds revealing terms, and the hashes of these terms.
+
+    A term reveals a value if it stands near it in at least ``LEAST_DOCS``
+    documents, and in at least the share ``DISCLOSURE`` of all documents with
+    the term. Rows that repeat a doc_id count as one document, and rows without
+    one don't count, but their texts are searched like others.
+    """
+    near = docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_nearby_terms, "doc_id bigint, term bigint, value bigint")
+    pairs = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("both")).filter(F.col("both") >= LEAST_DOCS)
+    most = written_once(pairs.groupBy("term").agg(F.max("both").alias("both")), "terms-near-values")
+    wanted = np.zeros(FILTER_SIZE, bool)
+    wanted[[row.slot for row in most.select(F.pmod("term", F.lit(FILTER_SIZE)).alias("slot")).distinct().collect()]] = True  # at most FILTER_SIZE numbers
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
+    places = written_once(hashed.mapInArrow(_terms_among(wanted), "doc_id bigint, copy bigint, term bigint"), "term-places")
+    frequencies = places.groupBy("term").agg(F.count_distinct("doc_id").alias("n"))
+    revealing = written_once(most.join(frequencies, "term").filter(F.col("both") >= DISCLOSURE * F.col("n")).select("term"), "revealing-terms")
+    return written_once(places.join(revealing, "term").groupBy("copy").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data of every row of ``docs`` (``doc_id``, ``text``).
+    """Personal data of every row of ``docs`` (``doc_id``, ``text``), and its text without them.
 
     ``spans`` lists ``kind:start:end`` in code points, by kind and start; kind
-    ``term`` marks words near a value that reveal it: they stand near it in at
-    least ``LEAST_DOCS`` documents, and in at least the share ``DISCLOSURE`` of
-    all documents with the word. A null or empty text has no spans. Rows that
-    repeat a doc_id count as one document, and each gets the terms of all its
-    rows; a row without doc_id has no terms.
+    ``term`` marks each use of a revealing term in any text, near a value or
+    not. In ``text`` the kind stands in place of each value and term. A null or
+    empty text has no spans and stays as it is.
     """
-    kinds = (
-        "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, base string, "
-        "terms array<struct<term: bigint, value: bigint, start: bigint, end: bigint>>"
-    )
-    texts = docs.select("doc_id", "text")
-    found = written_once(texts.mapInArrow(_scan, kinds), "personal-data")
-    near = found.filter("doc_id IS NOT NULL").select("doc_id", F.explode("terms").alias("t")).select("doc_id", "t.*")
-    pairs = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("both")).filter(F.col("both") >= LEAST_DOCS)
-    frequencies = texts.select("text").mapInArrow(_document_frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    revealing = pairs.join(frequencies, "term").filter(F.col("both") >= DISCLOSURE * F.col("n")).select("term", "value")
-    marked = near.join(revealing, ["term", "value"]).groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("extra"))
-    extra = F.transform("extra", lambda s: F.concat_ws(":", F.lit("term"), s["start"], s["end"]))
-    spans = F.array_join(F.filter(F.concat(F.array("base"), F.coalesce(extra, F.array().cast("array<string>"))), lambda s: s != ""), ",")
-    return found.join(marked, F.col("doc_id") == F.col("of"), "left").select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("spans")
-    )
+    kinds = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string, text string"
+    found = revealing_terms(docs).withColumnRenamed("copy", "of")
+    return docs.select("doc_id", "text").join(found, F.xxhash64("text") == F.col("of"), "left").select("doc_id", "text", "terms").mapInArrow(_sanitise, kinds)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Personal data in all documents."""
-    return find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Personal data in all documents, and a digest of each text without them."""
+    found = find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
+    return found.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

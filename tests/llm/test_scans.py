@@ -49,6 +49,15 @@ def test_terms_in_brackets_are_counted(spark):
     assert found[0] == "email:24:40,term:10:19"
 
 
+def test_revealing_terms_are_replaced_in_all_texts(spark):
+    rows = [(i, f"Write to Quixobert at quix@example.org today number {'abcdefg'[i]}") for i in range(4)]
+    rows += [(i, "They write today about the number of letters") for i in range(4, 20)]
+    rows += [(20, "Then (quixobert) left."), (None, "Quixobert!"), (21, None)]
+    found = {r.doc_id: (r.spans, r.text) for r in find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[0] == ("email:22:38,term:9:18", "Write to [term] at [email] today number a")
+    assert found[20] == ("term:6:15", "Then ([term]) left.") and found[None][1] == "[term]!" and found[21] == ("", None)
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, None)]
     rows += [(i, PROSE) for i in range(4, 60)] + [(60, "He is a licensed driver of version two.")]
