@@ -47,7 +47,7 @@ ORDINARY = [
     "This program is part of the work on source and binary stars.",
 ]
 FAMILIES = ["unknown", *NOTICES]
-BUCKETS, TRAINING_DOCS = 1 << 12, 2_000
+BUCKETS, TRAINING_LINES = 1 << 12, 4_000
 #: A notice must share this part of its two-word shingles with one of its family's.
 CONFIRMED = 0.5
 
@@ -72,12 +72,18 @@ def scores(paragraphs: list[bytes], weights: np.ndarray) -> np.ndarray:
     return raised / raised.sum(1, keepdims=True)
 
 
-def train(ordinary: list[bytes], seed: int = 1) -> tuple[np.ndarray, float]:
-    """Weights and the calibrated probability above which a family is believed.
+def like_notices(lines: list[bytes]) -> list[bool]:
+    """Whether each line shares three word pairs with a usual notice, or half of a short one's."""
+    known = shingle_sets([notice.encode() for notices in NOTICES.values() for notice in notices], 2)
+    return [any(len(np.intersect1d(pairs, notice, True)) >= min(3, len(notice) / 2) for notice in known) for pairs in shingle_sets(lines, 2)]
+
+
+def train(ordinary: list[bytes], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Weights, and for each family the calibrated probability above which it is believed.
 
     Notices are varied by leaving out words and adding ordinary ones. A fifth
-    of all paragraphs is held out, and the threshold is the highest
-    probability that a held-out ordinary one reaches, at least one half.
+    of all paragraphs is held out, and a family's threshold is the highest
+    probability of it that a held-out ordinary one reaches, at least one half.
     """
     rng = np.random.default_rng(seed)
     ordinary = [*ordinary, *(text.encode() for text in ORDINARY * 20)]
@@ -102,10 +108,10 @@ def train(ordinary: list[bytes], seed: int = 1) -> tuple[np.ndarray, float]:
         raised = np.exp(logits - logits.max(1, keepdims=True))
         weights += 4 * (table[~held].T @ (wanted[~held] - raised / raised.sum(1, keepdims=True)) / (~held).sum() * 4 - 1e-4 * weights)
     outside = scores([text for text, label, out in zip(texts, labels, held) if out and not label], weights)[:, 1:]
-    return weights, max(0.5, float(outside.max(initial=0)))
+    return weights, outside.max(0, initial=0.5)
 
 
-def _scan(weights: np.ndarray, threshold: float):
+def _scan(weights: np.ndarray, thresholds: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {family: shingle_sets([notice.encode() for notice in notices], 2) for family, notices in NOTICES.items()}
         for rows, texts in text_slices(batches):
@@ -113,7 +119,7 @@ def _scan(weights: np.ndarray, threshold: float):
             flat = [paragraph for own in paragraphs for paragraph in own]
             sure = scores(flat, weights)
             best = sure[:, 1:].argmax(1) + 1
-            likely = np.flatnonzero((sure.argmax(1) > 0) & (sure[np.arange(len(flat)), best] > threshold))
+            likely = np.flatnonzero((sure.argmax(1) > 0) & (sure[np.arange(len(flat)), best] > thresholds[best - 1]))
             first = np.cumsum([0, *map(len, paragraphs)])
             out = []
             for k, words in zip(likely.tolist(), shingle_sets([flat[k] for k in likely], 2)):
@@ -134,14 +140,16 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     Paragraphs are lines, numbered from 0; ``shared`` is the part of the
     closest notice's word pairs found in the paragraph. Ordinary paragraphs
-    for training come from at most ``TRAINING_DOCS`` documents. A null or
-    empty text has no notice; repeated rows are scanned like others.
+    for training are ``TRAINING_LINES`` lines chosen by a hash from all texts,
+    without those that resemble a notice. A null or empty text has no notice;
+    repeated rows are scanned like others.
     """
-    sample = docs.filter("text IS NOT NULL").limit(TRAINING_DOCS).select(F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("line"))
-    lines = sample.filter(~F.lower("line").rlike("licen[sc]e")).limit(2 * TRAINING_DOCS).collect()
-    weights, threshold = train([row.line.encode() for row in lines])
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.filter(~F.lower("line").rlike("licen[sc]e")).orderBy(F.xxhash64("doc_id", "place", "line"), "line").limit(TRAINING_LINES)
+    sample = [row.line.encode() for row in lines.select("line").collect()]
+    weights, thresholds = train([line for line, alike in zip(sample, like_notices(sample)) if not alike])
     kinds = "doc_id bigint, paragraph bigint, licence string, probability double, shared double"
-    return docs.select("doc_id", "text").mapInArrow(_scan(weights, threshold), kinds)
+    return docs.select("doc_id", "text").mapInArrow(_scan(weights, thresholds), kinds)
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:

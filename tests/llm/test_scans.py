@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quarry.llm.decontamination import found_items
-from quarry.llm.licences import find_licences
+from quarry.llm.licences import NOTICES, find_licences
 from quarry.llm.personal_data import find_personal_data, luhn, pattern_spans
 from quarry.llm.secrets import find_secrets, known_spans
 
@@ -65,6 +65,13 @@ def test_licence_notices(spark):
     assert found == [(1, 1, "mit"), (2, 0, "apache")]
 
 
+def test_licence_headers_of_many_texts(spark):
+    notices = [NOTICES["mit"][1], NOTICES["bsd"][1]]
+    rows = [(i, f"{notices[i % 2]}\n{PROSE}") for i in range(60)]
+    found = {(r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {(i, ("mit", "bsd")[i % 2]) for i in range(60)}
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "if Anna has 12 apples and gives 5 apples to her friend Boris how many of the 12 apples are then left for her"
     changed = item.replace("Anna", "Clara").replace("12", "30").replace("Boris", "David")
