@@ -1,7 +1,7 @@
 """Secrets in texts: known forms by pattern, others by character Markov models.
 
-Two first-order character models, one of random strings and one of ordinary
-identifiers, are trained from labelled samples; a string that the first
+Two first-order character models are trained, one from random strings and one
+from the identifiers of all texts; a string that the first
 explains much better than the second is reported as well.
 """
 
@@ -27,9 +27,9 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 IDENTIFIER = re.compile(r"[A-Za-z0-9_-]{6,}")
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-#: Documents read for training, and the mean log-likelihood ratio per character from which a string counts as random.
+#: The mean log-likelihood ratio per character from which a string counts as random.
 #: It must also have a few different characters, unlike a ruled line.
-TRAINING_DOCS, RATIO, DIFFERENT = 5_000, 3.0, 8
+RATIO, DIFFERENT = 3.0, 8
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -41,19 +41,22 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def codes(text: str) -> np.ndarray:
-    """Characters as numbers into ``ALPHABET``; others are left out."""
+    """Characters as numbers into ``ALPHABET``; others are -1."""
     table = np.full(128, -1)
     table[[ord(c) for c in ALPHABET]] = range(len(ALPHABET))
-    found = table[np.frombuffer(text.encode("ascii", "ignore"), np.uint8)]
-    return found[found >= 0]
+    return table[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
 
 
-def transition_model(samples: Iterable[str]) -> np.ndarray:
+def pair_counts(samples: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one."""
+    chain = codes("\n".join(samples))
+    inside = (chain[:-1] >= 0) & (chain[1:] >= 0)
+    pairs = np.bincount(chain[:-1][inside] * len(ALPHABET) + chain[1:][inside], minlength=len(ALPHABET) ** 2)
+    return pairs.reshape(len(ALPHABET), len(ALPHABET))
+
+
+def transition_model(counts: np.ndarray) -> np.ndarray:
     """Log probabilities of each character after each other one; rare ones lean on how common the character is at all."""
-    counts = np.zeros((len(ALPHABET), len(ALPHABET)))
-    for sample in samples:
-        chain = codes(sample)
-        np.add.at(counts, (chain[:-1], chain[1:]), 1)
     common = (counts.sum(0) + 1) / (counts.sum() + len(ALPHABET))
     return np.log((counts + 10 * common) / (counts.sum(1, keepdims=True) + 10))
 
@@ -64,27 +67,36 @@ def log_ratio(candidate: str, ratios: np.ndarray) -> float:
     return float(ratios[chain[:-1], chain[1:]].mean()) if len(chain) > 1 else 0.0
 
 
-def training_samples(docs: DataFrame) -> tuple[list[str], list[str]]:
-    """Labelled samples: random strings and identifiers.
-
-    Random ones are drawn from the usual alphabets of keys. Identifiers are
-    words that recur in at most ``TRAINING_DOCS`` documents, outside the known
-    secrets, also joined in pairs as programmers do.
-    """
+def random_strings() -> list[str]:
+    """Strings drawn from the usual alphabets of keys."""
     rng = np.random.default_rng(5)
     alphabets = [string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, ALPHABET]
-    random = ["".join(rng.choice(list(alphabets[i % 4]), 40)) for i in range(4000)]
+    return ["".join(rng.choice(list(alphabets[i % 4]), 40)) for i in range(4000)]
+
+
+def _identifier_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Character pairs of words, also joined as programmers do."""
+    counts = np.zeros(len(ALPHABET) ** 2, np.int64)
+    for batch in batches:
+        counts += pair_counts(f"{word}_{word}{word.title()}" for word in batch.column("word").to_pylist()).ravel()
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
+
+
+def identifier_pairs(docs: DataFrame) -> np.ndarray:
+    """Character pairs of all words that recur in whole texts, outside the known secrets; each word counts once."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER.pattern), F.lit(0)))
-    rows = docs.filter("text IS NOT NULL").limit(TRAINING_DOCS).select(F.slice(words, 1, 200).alias("words"))
-    counted = rows.select(F.explode("words").alias("word")).groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(20_000)
-    words = [row.word for row in counted.collect() if not HEX.search(row.word) and not ACCESS.search(row.word)]
-    return random, words + [f"{a}_{b}" for a, b in zip(words, words[1:])] + [a + b.title() for a, b in zip(words, words[2:])]
+    recurring = docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1").select("word")
+    recurring = recurring.filter(~F.col("word").rlike(f"{HEX.pattern}|{ACCESS.pattern}"))
+    table = recurring.mapInArrow(_identifier_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(ALPHABET) ** 2)
+    counts[table["pair"].to_numpy(np.int64)] = table["n"]
+    return counts.reshape(len(ALPHABET), len(ALPHABET))
 
 
 def fit_ratios(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of character pairs."""
-    random, identifiers = training_samples(docs)
-    return transition_model(random) - transition_model(identifiers)
+    return transition_model(pair_counts(random_strings())) - transition_model(identifier_pairs(docs))
 
 
 def joined(spans: Iterable[tuple[int, int, int]]) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from quarry.llm.decontamination import found_items
 from quarry.llm.licences import NOTICES, find_licences
 from quarry.llm.personal_data import find_personal_data, luhn, pattern_spans
-from quarry.llm.secrets import find_secrets, known_spans
+from quarry.llm.secrets import codes, find_secrets, identifier_pairs, known_spans
 
 SCHEMA = "doc_id bigint, text string"
 PROSE = "ordinary words about rivers and mountains with a long_descriptive_identifier_name in between"
@@ -28,6 +28,12 @@ def test_random_strings_are_secrets_and_identifiers_are_not(spark):
     assert found[1] == found[3] == found[4] == ""
 
 
+def test_identifiers_after_many_other_texts_are_learnt(spark):
+    rows = [(i, "ordinary words about mountains") for i in range(5000)] + [(i, "zqxjkv_wvqzxj_kqxzvj_jxqkzw") for i in (5000, 5001)]
+    counts = identifier_pairs(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    assert counts[codes("z")[0], codes("q")[0]] > 0
+
+
 def test_personal_data_patterns():
     text = "a@b.c_d@e.f 1.2.3.4.5 256.1.1.1 is 4111 1111 1111 1111 +1 (555) 010-9999 @x"
     assert pattern_spans(text) == [(0, 0, 5), (0, 5, 11), (1, 12, 19), (2, 35, 54), (3, 55, 72)]
