@@ -169,7 +169,7 @@ def bit_table(frequent: DataFrame, width: int) -> np.ndarray:
     place = F.pmod(high[0] if width == 1 else 31 * high[0] + high[1], F.lit(PLACES)) + 1
     bits = frequent.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
     table = np.zeros(PLACES // 8, np.uint8)
-    for row in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
+    for row in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():  # at most PLACES bits
         own = np.frombuffer(row.bits, np.uint8)
         table[(row.part - 1) * len(own) : row.part * len(own)] = own
     return table
