@@ -22,9 +22,9 @@ from quarry.session import written_once
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t")) | BREAKS
 #: Entries of a trie before subtrees are handed over, and of one hash table before it bursts.
-TRIE_ENTRIES, TABLE_ENTRIES = 1_000_000, 20_000
+TRIE_ENTRIES, TABLE_ENTRIES = 400_000, 20_000
 #: Bytes of text counted at once before the trie takes the result.
-SLICE = 8_000_000
+SLICE = 2_000_000
 #: Bytes of a word id, and places of the bit table of frequent phrases (16 MB at any corpus size).
 ID, PLACES = 8, 1 << 27
 #: Groups in which phrases are ranked before those of one language meet.
