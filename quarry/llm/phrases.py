@@ -175,14 +175,15 @@ def bit_table(frequent: DataFrame, width: int) -> np.ndarray:
     return table
 
 
-def merged(runs: DataFrame, least: int) -> DataFrame:
+def merged(runs: DataFrame, shortest: int, least: int) -> DataFrame:
     """Phrases counted at least ``least`` times over all runs.
 
-    Partitions are ranges of the trie with borders taken from the runs, so the
-    phrases below a very common word spread over several tasks.
+    A pair of words is a whole path of the trie and is dealt by its hash.
+    Longer phrases meet in ranges of the trie with borders taken from the runs,
+    so those below a very common pair spread over several tasks.
     """
-    runs = written_once(runs, "phrase-runs").repartitionByRange("phrase")
-    return runs.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    dealt = runs.repartition("phrase") if shortest == 2 else written_once(runs, "phrase-runs").repartitionByRange("phrase")
+    return dealt.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def cut_score(whole: Column, total: Column, left: Column, right: Column) -> Column:
@@ -214,7 +215,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     for shortest, upto in ((2, 2), (3, longest)):
         if upto >= shortest:
             runs = docs.mapInArrow(_phrase_counts(shortest, upto, known, bit_table(found[-1], known)), "phrase binary, n bigint")
-            found.append(written_once(merged(runs, least), "frequent-phrases"))
+            found.append(written_once(merged(runs, shortest, least), "frequent-phrases"))
             known = 2
     phrases = found[1] if len(found) == 2 else found[1].unionByName(found[2])
 
