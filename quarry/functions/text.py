@@ -59,8 +59,8 @@ def scale_round(c: Column | str, factor: float = 0.001, digits: int = 2) -> Colu
 
 
 def format_amount(c: Column | str, unit: str = "$") -> Column:
-    """Display a metric with two decimals and a unit, e.g. ``$12.50``."""
-    return F.format_string(f"{unit}%.2f", _col(c).cast("double"))
+    """Display a metric with two decimals and a unit, e.g. ``$12.50``; decimals of any size stay exact."""
+    return F.concat(F.lit(unit), _col(c).cast("decimal(38,2)").cast("string"))
 
 
 def concat_text(*parts: Column | str) -> Column:

@@ -19,19 +19,26 @@ from pyspark.sql import types as T
 from quarry.operators.relational import with_position
 
 
-def ddl(schema: T.StructType) -> str:
-    """Column list of a CREATE TABLE statement for ``schema``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def ddl(schema: T.StructType, defaults: Mapping[str, str] | None = None) -> str:
+    """Column list of a CREATE TABLE statement for ``schema``; ``defaults`` maps columns to SQL values."""
+    defaults = defaults or {}
+    return ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "") for f in schema.fields
+    )
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None,
-                   if_absent: bool = False) -> str:
-    """Create catalog table ``name`` with declared types (dropping it first unless ``if_absent``)."""
+                   if_absent: bool = False, defaults: Mapping[str, str] | None = None) -> str:
+    """Create catalog table ``name`` with declared types (dropping it first unless ``if_absent``).
+
+    Rows inserted without a column get its value in ``defaults``, else null.
+    Files that already lie at ``location`` are rows of the new table.
+    """
     if not if_absent:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     where = f" LOCATION '{location}'" if location else ""
     exists = "IF NOT EXISTS " if if_absent else ""
-    spark.sql(f"CREATE TABLE {exists}{name} ({ddl(schema)}) USING parquet{where}")
+    spark.sql(f"CREATE TABLE {exists}{name} ({ddl(schema, defaults)}) USING parquet{where}")
     return name
 
 
@@ -87,6 +94,17 @@ def insert_from_query(spark: SparkSession, name: str, rows: DataFrame) -> None:
     rows.write.insertInto(name, overwrite=False)
 
 
+def insert_columns(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """INSERT INTO ``name`` by column name; columns that ``rows`` lacks get the table's default."""
+    columns = ", ".join(f"`{column}`" for column in rows.columns)
+    spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+
+
+def delete_all_rows(spark: SparkSession, name: str) -> None:
+    """DELETE FROM ``name`` without a condition: the table stays, without rows."""
+    spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
+
+
 def read_high_water(spark: SparkSession, path: str) -> int | None:
     """The stored high-water mark at ``path`` (a one-row Parquet file), or None if there is no such path yet."""
     try:

@@ -8,11 +8,11 @@ the JVM with one regular expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import post_date
-from quarry.functions.text import TOKEN_PATTERN, tokenize
+from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS, tokenize
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.text import sum_kv_lines, word_count
 from quarry.session import run_dir
@@ -195,6 +195,37 @@ def tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: A hashtag starts the text or follows white space, and ends before the first other character.
+HASHTAG_PATTERN = rf"(?<![^{WHITESPACE_CLASS}])#([\p{{L}}\p{{M}}\p{{Nd}}_]+)"
+
+
+def hashtags(text: Column | str) -> Column:
+    """The different hashtags of a text in lower case, without ``#``."""
+    found = F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(HASHTAG_PATTERN), 1)
+    return F.array_distinct(F.transform(found, F.lower))
+
+
+def hashtag_trend(posts: DataFrame) -> DataFrame:
+    """Posts, share of positive ones and its change, per hashtag and month with posts.
+
+    Repeated rows count once; posts without a readable date or a label are left
+    out. The change is against the tag's latest earlier month with posts, so
+    months without any are skipped.
+    """
+    dated = posts.filter(F.col("target").isin(0, 4)).distinct().select("target", "text", post_date("date").alias("day"))
+    tagged = dated.filter(F.col("day").isNotNull()).select("target", F.trunc("day", "month").alias("month"), F.explode(hashtags("text")).alias("tag"))
+    months = tagged.groupBy("tag", "month").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg((F.col("target") == 4).cast("double")).alias("positive_share")
+    )
+    before = F.lag("positive_share").over(Window.partitionBy("tag").orderBy("month"))
+    return months.select("tag", "month", "posts", "positive_share", (F.col("positive_share") - before).alias("change"))
+
+
+def hashtag_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion on each hashtag month by month."""
+    return hashtag_trend(_tweets(spark, data_dir))
+
+
 def sentiment_model(posts: DataFrame, num_features: int = 1 << 18):
     """Train a label model on post words: hashed term counts and multinomial Naive Bayes.
 

@@ -34,6 +34,19 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def scan_csv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV whose header is skipped unread: columns take their names and types from ``schema`` by position.
+
+    Quoted cells may hold line breaks and keep their spaces; a quoted empty
+    cell is an empty text and a bare one is null.
+    """
+    return (
+        spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("nullValue", "\0").option("emptyValue", "")  # a null mark that isn't the empty text keeps both apart
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+
+
 def scan_csv_headerless(
     spark: SparkSession, path: str, schema: T.StructType, encoding: str = "ISO-8859-1"
 ) -> DataFrame:
@@ -145,3 +158,14 @@ def write_kv_text(df: DataFrame, key: str, value: str, path: str) -> str:
     """Overwrite ``path`` with ``key<TAB>value`` text lines, one per row."""
     df.select(kv_line(F.col(key), F.col(value)).alias("value")).write.mode("overwrite").text(path)
     return path
+
+
+def write_split(df: DataFrame, path: str, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once as two tables, and return the rows whose boolean column ``flag`` is true, and the others.
+
+    Each table is a folder of ``path``, such as ``accepted=true``; a table
+    without rows reads as empty.
+    """
+    df.write.mode("overwrite").partitionBy(flag).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.filter(F.col(flag)).drop(flag), written.filter(~F.col(flag)).drop(flag)

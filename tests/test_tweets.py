@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+import regex
 from helpers import compare_with_sql, duck_rows
 
+from quarry.functions.dates import post_date
 from quarry.operators.text import sum_kv_lines, word_count
 from quarry.plans import tweets as TW
+from quarry.sources.tables import read_table
 
 CASES = [
     (TW.word_count_query, TW.WORD_COUNT_SQL),
@@ -68,3 +73,31 @@ def test_sentiment_model_held_out_accuracy(spark, data_root):
     assert all((r.predicted == 4) == (r.prob_positive >= 0.5) for r in rows)
     accuracy = sum(r.predicted == r.target for r in rows) / len(rows)
     assert accuracy >= 0.70
+
+
+def test_hashtag_trend(spark):
+    first, later, broken = "Mon Jan 08 10:00:00 PDT 2024", "Fri Mar 01 10:00:00 PDT 2024", "2024-01-08"
+    # Posts made up for the test.
+    rows = [
+        (0, 1, first, "#Été is #été, not #ete"),
+        (4, 2, first, "so #ÉTÉ!#no x#no #"),
+        (4, 2, first, "so #ÉTÉ!#no x#no #"),
+        (4, 3, later, "#été_2 #été-3\n#été"),
+        (2, 4, later, "#été"), (4, 5, broken, "#été"), (4, 6, first, ""),
+    ]
+    found = TW.hashtag_trend(spark.createDataFrame(rows, "target int, id bigint, date string, text string")).collect()
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("été", january, 2, 0.5, None), ("ete", january, 1, 0.0, None), ("été", march, 1, 1.0, 0.5), ("été_2", march, 1, 1.0, None)], key=str
+    )
+
+
+def test_hashtag_trend_equals_a_plain_count(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "tweets")
+    counts = {}
+    for row in posts.distinct().withColumn("day", post_date("date")).filter("target IN (0, 4) AND day IS NOT NULL").collect():
+        tags = {m.lower() for word in (row.text or "").split() for m in regex.findall(r"^#([\p{L}\p{M}\p{Nd}_]+)", word)}
+        for tag in tags:
+            counts.setdefault((tag, row.day.replace(day=1)), []).append(row.target == 4)
+    found = {(r.tag, r.month): (r.posts, r.positive_share) for r in TW.hashtag_trend(posts).collect()}
+    assert found == {key: (len(own), sum(own) / len(own)) for key, own in counts.items()} and found
