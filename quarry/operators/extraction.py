@@ -4,7 +4,7 @@ Each function takes an element table (``page_elements`` output holding at
 least the tags it needs) and returns tidy rows keyed by ``page_id`` and a
 document-order position.  Selection ("first div of class X", "descendants of
 that table", "later siblings") is expressed as equi-joins on ``page_id`` and
-element positions (a descendant is found through its ancestor list), windows
+blocks of element positions, windows
 per page and grouped minima, so the work is planned and distributed by Spark
 rather than done page by page in Python.
 """
@@ -23,22 +23,56 @@ def _tag(tag: str) -> Column:
     return F.col("tag") == tag
 
 
+def _levels(longest: Column) -> Column:
+    """0, 1, ... up to the level of the largest block that fits into ``longest`` positions."""
+    return F.sequence(F.lit(0), F.floor(F.log2(longest)).cast("int"))
+
+
+def _blocks(first: Column, last: Column) -> Column:
+    """The positions from ``first`` to ``last`` as few aligned blocks: block ``k`` of level ``l`` starts at ``k * 2**l``.
+
+    Of each level only the two outermost blocks can be among them, and only
+    if the next larger block around them reaches out of the range.
+    """
+    def inside(level: Column, block: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
+        return (block * size >= first) & ((block + 1) * size - 1 <= last)
+
+    def ends(level: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
+        low, high = F.floor((first + size - 1) / size), F.floor((last + 1) / size) - 1
+        both = F.array_distinct(F.array(low.cast("bigint"), high.cast("bigint")))
+        kept = F.filter(both, lambda k: inside(level, k) & ~inside(level + 1, F.floor(k / 2).cast("bigint")))
+        return F.transform(kept, lambda k: F.struct(level.alias("level"), k.alias("block")))
+
+    return F.flatten(F.transform(_levels(last - first + 1), ends))
+
+
 def _descendants(outer: DataFrame, prefix: str, inner: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Rows of ``inner`` inside the subtree of each row of ``outer`` (``[prefix]pos``).
+    """Rows of ``inner`` inside the subtree of each row of ``outer`` (``[prefix]pos`` to ``[prefix]end``).
 
     Returns ``outer``'s columns plus ``keep`` columns of the inner element.
-    The inner elements are expanded over their ancestor positions and
-    equi-joined on ``(page_id, ancestor)``, so the work grows with the number
-    of matches, not with the product of element counts of a page.  Inner
-    elements of pages without any outer row are dropped by a semi-join
-    before they are expanded and shuffled.
+    Each subtree is cut into aligned blocks of positions and each inner
+    element names the block of every size that it lies in, so containment is an
+    equi-join: the work grows with the matches, not with the product of
+    element counts of a page, however deep elements nest. Inner elements of
+    pages without any outer row are dropped before they are expanded.
     """
-    o = outer.alias("o")
-    pages = outer.select(F.col("page_id").alias("_pid")).distinct()
-    relevant = inner.join(pages, F.col("page_id") == F.col("_pid"), "left_semi")
-    i = relevant.select("page_id", F.explode("ancestors").alias("_anc"), *keep).alias("i")
-    cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("i._anc") == F.col(f"o.{prefix}pos"))
-    return o.join(i, cond, "inner").select("o.*", *[F.col(f"i.{k}") for k in keep])
+    first, last = F.col(f"{prefix}pos") + 1, F.col(f"{prefix}end")
+    filled = outer.filter(first <= last)
+    pages = filled.groupBy(F.col("page_id").alias("_pid")).agg(F.max(last - first + 1).alias("_longest"))
+    o = filled.withColumn("_b", F.explode(_blocks(first, last))).alias("o")
+    i = inner.join(pages, F.col("page_id") == F.col("_pid")).select("page_id", *keep, F.explode(_levels(F.col("_longest"))).alias("_level"))
+    i = i.withColumn("_block", F.call_function("shiftright", F.col("pos").cast("bigint"), F.col("_level"))).alias("i")
+    cond = (F.col("o.page_id") == F.col("i.page_id")) & (F.col("o._b.level") == F.col("i._level")) & (F.col("o._b.block") == F.col("i._block"))
+    return o.join(i, cond).select(*[F.col(f"o.{c}") for c in outer.columns], *[F.col(f"i.{k}") for k in keep])
+
+
+def _within(outer: DataFrame, prefix: str, inner: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """As :func:`_descendants`, for an ``outer`` of at most one row per page: each inner element meets one range."""
+    o, i = outer.alias("o"), inner.select("page_id", *keep).alias("i")
+    inside = (F.col("i.pos") > F.col(f"o.{prefix}pos")) & (F.col("i.pos") <= F.col(f"o.{prefix}end"))
+    return o.join(i, (F.col("o.page_id") == F.col("i.page_id")) & inside).select("o.*", *[F.col(f"i.{k}") for k in keep])
 
 
 def _first_text(cond: Column, text: Column) -> Column:
@@ -91,7 +125,7 @@ def table_slice(elements: DataFrame, cls: str, skip_rows: int, n_cells: int) ->
     """
     tables = elements.filter(_tag("table") & has_class(cls))
     first = first_per_page(tables, "t_")
-    trs = _descendants(first, "t_", elements.filter(_tag("tr")), ["pos", "end"])
+    trs = _within(first, "t_", elements.filter(_tag("tr")), ["pos", "end"])
     trs = trs.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     w_tr = Window.partitionBy("page_id").orderBy("r_pos")
     kept = trs.withColumn("_tr_idx", F.row_number().over(w_tr)).filter(F.col("_tr_idx") > skip_rows)
@@ -115,7 +149,7 @@ def table_slice(elements: DataFrame, cls: str, skip_rows: int, n_cells: int) ->
 def _container_table(elements: DataFrame, container_cls: str) -> DataFrame:
     """First table inside the first div whose class tokens include ``container_cls``."""
     box = first_per_page(elements.filter(_tag("div") & has_class(container_cls)), "b_")
-    tables = _descendants(box, "b_", elements.filter(_tag("table")), ["pos", "end"])
+    tables = _within(box, "b_", elements.filter(_tag("table")), ["pos", "end"])
     return first_per_page(tables.select("page_id", "pos", "end"), "t_")
 
 
@@ -127,14 +161,14 @@ def table_with_header(elements: DataFrame, container_cls: str = "box") -> DataFr
     later tr, with or without td.
     """
     table = _container_table(elements, container_cls)
-    trs = _descendants(table, "t_", elements.filter(_tag("tr")), ["pos", "end"])
+    trs = _within(table, "t_", elements.filter(_tag("tr")), ["pos", "end"])
     trs = trs.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     w_tr = Window.partitionBy("page_id").orderBy("r_pos")
     trs = trs.withColumn("_tr_idx", F.row_number().over(w_tr) - 1)
     head_row = trs.filter(F.col("_tr_idx") == 0)
     data_rows = trs.filter(F.col("_tr_idx") > 0)
 
-    ths = _descendants(head_row, "r_", elements.filter(_tag("th")), ["pos", "strings"])
+    ths = _within(head_row, "r_", elements.filter(_tag("th")), ["pos", "strings"])
     w_th = Window.partitionBy("page_id").orderBy("pos")
     headers = ths.select(
         "page_id",
@@ -166,7 +200,7 @@ def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool
     cell spanning k columns (a positive integer attribute) fills k positions.
     """
     table = _container_table(elements, container_cls)
-    ths = _descendants(table, "t_", elements.filter(_tag("th")), ["pos", "strings"])
+    ths = _within(table, "t_", elements.filter(_tag("th")), ["pos", "strings"])
     w_th = Window.partitionBy("page_id").orderBy("pos")
     headers = ths.select(
         "page_id",
@@ -175,9 +209,9 @@ def table_ragged(elements: DataFrame, container_cls: str = "box", colspan: bool
     )
     width = headers.groupBy("page_id").agg(F.count(F.lit(1)).cast("int").alias("_width"))
 
-    tbody = _descendants(table, "t_", elements.filter(_tag("tbody")), ["pos", "end"])
+    tbody = _within(table, "t_", elements.filter(_tag("tbody")), ["pos", "end"])
     tbody = first_per_page(tbody.select("page_id", "pos", "end"), "g_")
-    trs = _descendants(tbody, "g_", elements.filter(_tag("tr")), ["pos", "end"])
+    trs = _within(tbody, "g_", elements.filter(_tag("tr")), ["pos", "end"])
     trs = trs.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     cells = _descendants(
         trs, "r_", elements.filter(_tag("td") | _tag("th")), ["pos", "strings", "attrs"]
@@ -232,7 +266,7 @@ def records(
     of the row's first descendant with that token, else ``default``.
     """
     container = first_per_page(elements.filter(F.col("elem_id") == container_id), "c_")
-    rows = _descendants(container, "c_", elements.filter(_tag("div") & has_class(row_cls)), ["pos", "end"])
+    rows = _within(container, "c_", elements.filter(_tag("div") & has_class(row_cls)), ["pos", "end"])
     rows = rows.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     tokens = [tok for _, tok in fields]
     field_els = elements.filter(F.arrays_overlap(F.col("classes"), F.array(*[F.lit(t) for t in tokens])))
@@ -335,7 +369,7 @@ def text_fallback(elements: DataFrame, box_cls: str = "info-table",
                   value_cls: str = "info-table__content") -> DataFrame:
     """Value elements of the first ``box_cls`` div with their fallback text."""
     box = _first_box(elements, box_cls)
-    items = _descendants(box, "x_", elements.filter(_tag("span") & has_class(value_cls)), ["pos", "end", "text"])
+    items = _within(box, "x_", elements.filter(_tag("span") & has_class(value_cls)), ["pos", "end", "text"])
     items = items.select("page_id", "pos", "end", "text")
     values = text_fallback_values(items, elements)
     w = Window.partitionBy("page_id").orderBy("pos")
@@ -353,7 +387,7 @@ def key_values(elements: DataFrame, box_cls: str = "info-table",
     """
     box = _first_box(elements, box_cls)
     spans = elements.filter(_tag("span") & (has_class(key_cls) | has_class(value_cls)))
-    items = _descendants(box, "x_", spans, ["pos", "end", "text", "classes"])
+    items = _within(box, "x_", spans, ["pos", "end", "text", "classes"])
     items = items.select(
         "page_id", "pos", "end", "text", has_class(key_cls).alias("is_key")
     )

@@ -42,10 +42,10 @@ CARD_FIELDS = [
 ]
 
 
-def _elements(spark: SparkSession, data_dir: str, job: str, tags=None, classes=None, ids=None) -> DataFrame:
+def _elements(spark: SparkSession, data_dir: str, job: str, tags=None, classes=None, ids=None, without_text=()) -> DataFrame:
     """The element table of the distinct pages, parsed once and staged in the job's run folder."""
     pages = read_table(spark, data_dir, "web_pages")
-    return staged_elements(pages, f"{run_dir(spark, job)}/elements", tags, classes, ids)
+    return staged_elements(pages, f"{run_dir(spark, job)}/elements", tags, classes, ids, without_text)
 
 
 def html_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +61,19 @@ def html_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TABLE_TAGS = ["div", "table", "tbody", "tr", "td", "th"]
+AROUND_CELLS = ["div", "table", "tbody", "tr"]
 
 
 def html_table_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_with_header(_elements(spark, data_dir, "table-with-header", TABLE_TAGS), "box")
+    return table_with_header(_elements(spark, data_dir, "table-with-header", TABLE_TAGS, without_text=AROUND_CELLS), "box")
 
 
 def html_table_ragged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_ragged(_elements(spark, data_dir, "table-ragged", TABLE_TAGS), "box", colspan=False)
+    return table_ragged(_elements(spark, data_dir, "table-ragged", TABLE_TAGS, without_text=AROUND_CELLS), "box", colspan=False)
 
 
 def html_table_colspan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_ragged(_elements(spark, data_dir, "table-colspan", TABLE_TAGS), "box", colspan=True)
+    return table_ragged(_elements(spark, data_dir, "table-colspan", TABLE_TAGS, without_text=AROUND_CELLS), "box", colspan=True)
 
 
 RECORD_CLASSES = ["match-row"] + [token for _, token in MATCH_FIELDS]
@@ -94,11 +95,11 @@ FACT_TAGS = ["div", "span", "a", "img"]
 
 
 def html_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_values(_elements(spark, data_dir, "key-values", FACT_TAGS))
+    return key_values(_elements(spark, data_dir, "key-values", FACT_TAGS, without_text=["div"]))
 
 
 def html_text_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_fallback(_elements(spark, data_dir, "text-fallback", FACT_TAGS))
+    return text_fallback(_elements(spark, data_dir, "text-fallback", FACT_TAGS, without_text=["div"]))
 
 
 def html_definition_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ SECTION_CLASSES = ["attr", "lvl"]
 
 
 def html_section_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = section_items(_elements(spark, data_dir, "section-items", SECTION_TAGS, SECTION_CLASSES))
+    items = section_items(_elements(spark, data_dir, "section-items", SECTION_TAGS, SECTION_CLASSES, without_text=["div"]))
     return items.select("page_id", "section", "idx", "attribute", "level")
 
 
@@ -128,6 +129,7 @@ def scrape_profiles(spark: SparkSession, pages: DataFrame, out_dir: str) -> tupl
         sorted({*FACT_TAGS, "dt", "dd", *SECTION_TAGS}),
         sorted({*RECORD_CLASSES, *SECTION_CLASSES}),
         ["player-matches"],
+        without_text=["div"],
     )
 
     facts = key_values(elements)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 
 import html_walk as walk
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 from helpers import assert_same_rows
 
 from quarry.operators import extraction as X
-from quarry.operators.html import page_elements, unique_pages
+from quarry.operators.html import page_elements, parse_elements, unique_pages
 from quarry.plans import indicator as IND
 from quarry.plans import scraping as S
 from quarry.sources.tables import read_table
@@ -285,3 +287,23 @@ def test_indicator_job_on_hand_written_pages(spark, tmp_path):
     run = IND.run_indicator_job(spark, spark.createDataFrame([(2, "<p>none</p>")], schema), lookup, str(tmp_path / "b"), "indicator_b")
     assert run.enriched.count() == 0
     assert [r["rows"] for r in run.audit.collect()] == [1, 0, 0, 0, 0, 0, 0]
+
+
+def test_many_unclosed_tags_need_little_memory():
+    # Corrupted on purpose: no <p> is ever closed, and as many stray end tags follow.
+    html = "<div class=box>" + "<p>word" * 50_000 + "</b>" * 50_000 + "</div>"
+    tracemalloc.start()
+    rows = list(parse_elements(html, tags=frozenset(["div"]), without_text=frozenset(["div"])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(row["pos"], row["end"]) for row in rows] == [(0, 50_000)]
+    assert peak < 200_000_000
+
+
+def test_blocks_find_exactly_the_elements_inside(spark):
+    pick = random.Random(6)
+    spans = [(page, a, a + pick.choice([0, 1, 2, 3, 7, 8, 30, 100])) for page in (1, 2) for a in pick.sample(range(200), 40)]
+    outer = spark.createDataFrame(spans, "page_id bigint, o_pos int, o_end int")
+    inner = spark.createDataFrame([(page, pos) for page in (1, 2, 3) for pos in range(0, 320)], "page_id bigint, pos int")
+    found = sorted(map(tuple, X._descendants(outer, "o_", inner, ["pos"]).collect()))
+    assert found == sorted((page, a, b, pos) for page, a, b in spans for pos in range(a + 1, min(b, 319) + 1))
