@@ -123,8 +123,16 @@ def table_slice(elements: DataFrame, cls: str, skip_rows: int, n_cells: int) ->
     cell_n``: the trimmed text of the first ``n_cells`` td of each row, null
     when the row is shorter.
     """
-    tables = elements.filter(_tag("table") & has_class(cls))
-    first = first_per_page(tables, "t_")
+    return rows_of_tables(first_tables(elements, cls), elements, skip_rows, n_cells)
+
+
+def first_tables(elements: DataFrame, cls: str) -> DataFrame:
+    """``page_id, t_pos, t_end`` of each page's first table of class ``cls``."""
+    return first_per_page(elements.filter(_tag("table") & has_class(cls)), "t_")
+
+
+def rows_of_tables(first: DataFrame, elements: DataFrame, skip_rows: int, n_cells: int) -> DataFrame:
+    """The rows of :func:`table_slice` for tables already found."""
     trs = _within(first, "t_", elements.filter(_tag("tr")), ["pos", "end"])
     trs = trs.select("page_id", F.col("pos").alias("r_pos"), F.col("end").alias("r_end"))
     w_tr = Window.partitionBy("page_id").orderBy("r_pos")

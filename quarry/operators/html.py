@@ -25,7 +25,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -242,7 +242,7 @@ def page_elements(pages: DataFrame, tags: Iterable[str] | None = None, classes:
 
 def staged_elements(pages: DataFrame, path: str, tags: Iterable[str] | None = None,
                     classes: Iterable[str] | None = None, ids: Iterable[str] | None = None,
-                    without_text: Iterable[str] = ()) -> DataFrame:
+                    without_text: Iterable[str] = (), watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Parse each distinct page once, write the element table to ``path`` and read it back.
 
     Copies of a page are dropped first, within each task before the shuffle.
@@ -254,10 +254,11 @@ def staged_elements(pages: DataFrame, path: str, tags: Iterable[str] | None = No
     step each reference would parse every page again.  The written table
     (in shared storage) also cuts the lineage, so a lost executor costs a
     re-read, not a re-parse, and the reader gets exact size statistics for
-    join planning.
+    join planning. ``watch`` may add an observation to the distinct pages.
     """
     spark = pages.sparkSession
-    spread = unique_pages(pages).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    distinct = unique_pages(pages)
+    spread = (watch(distinct) if watch else distinct).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     page_elements(spread, tags, classes, ids, without_text).drop("text").write.mode("overwrite").parquet(path)
     return read_elements(spark, path)
 

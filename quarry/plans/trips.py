@@ -17,11 +17,12 @@ pushed filters (the month condition is a half-open range for that reason).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.conditional import flag_to_int
 from quarry.functions.dates import hour_start, in_month, normalize_timestamp
+from quarry.operators.counting import StageCounts
 from quarry.operators.profiling import (
     correlation_matrix,
     crosstab,
@@ -109,10 +110,6 @@ def clean_for_hire(hire: DataFrame) -> DataFrame:
     ).filter((F.col("trip_duration") > 0) & (F.col("trip_distance") > 0))
 
 
-def _counted(df: DataFrame, obs: Observation, name: str) -> DataFrame:
-    return df.observe(obs, F.count(F.lit(1)).alias(name))
-
-
 def run_cleaning(
     spark: SparkSession,
     trips: DataFrame,
@@ -123,18 +120,19 @@ def run_cleaning(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Clean ``trips`` with ``cleaner``, write Parquet (and CSV), report row counts.
 
-    The input and output counts are gathered while the Parquet write runs;
-    the CSV copy is written from the Parquet output, so the input is
+    The input and output counts are gathered while the Parquet write runs and
+    written as the table ``counts`` beside the output; the CSV copy is written from the Parquet output, so the input is
     scanned and cleaned once.  Returns the cleaned rows read back from the
     Parquet output.
     """
-    obs_in, obs_out = Observation("input"), Observation("output")
-    cleaned = _counted(cleaner(_counted(trips, obs_in, "input_rows")), obs_out, "output_rows")
+    counts = StageCounts()
+    cleaned = counts.watch(cleaner(counts.watch(trips, input_rows=F.count(F.lit(1)))), output_rows=F.count(F.lit(1)))
     parquet_path = write_parquet(cleaned, f"{out_dir}/parquet", partitions=parquet_files)
     result = spark.read.schema(cleaned.schema).parquet(parquet_path)
     if write_csv_copy:
         write_csv(result, f"{out_dir}/csv")
-    return result, {**obs_in.get, **obs_out.get}
+    counts.write(spark, f"{out_dir}/counts")
+    return result, counts.values()
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:

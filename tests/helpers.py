@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -49,8 +48,6 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-test-"))
     yield session
 
 

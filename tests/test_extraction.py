@@ -307,3 +307,4 @@ def test_blocks_find_exactly_the_elements_inside(spark):
     inner = spark.createDataFrame([(page, pos) for page in (1, 2, 3) for pos in range(0, 320)], "page_id bigint, pos int")
     found = sorted(map(tuple, X._descendants(outer, "o_", inner, ["pos"]).collect()))
     assert found == sorted((page, a, b, pos) for page, a, b in spans for pos in range(a + 1, min(b, 319) + 1))
+

@@ -6,6 +6,7 @@ import pytest
 from helpers import assert_same_rows, compare_with_sql, duck_rows, spark_rows
 
 from quarry.plans import trips as TR
+from quarry.sources.tables import read_table
 
 YELLOW = TR.YELLOW_MONTH_SQL
 
@@ -96,3 +97,12 @@ def test_cleaning_rules_each_reject_a_row(spark):
     df = spark.createDataFrame(rows, TAXI_TRIPS)
     kept = {(r.trip_id, r.store_and_fwd_flag) for r in TR.clean_green(df).collect()}
     assert kept == {(0, 1), (9, 0)}
+
+
+def test_cleaning_writes_its_row_counts(spark, small_dir, tmp_path):
+    trips = read_table(spark, small_dir, "taxi_trips")
+    cleaned, counts = TR.run_cleaning(spark, trips, TR.clean_green, str(tmp_path / "green"), parquet_files=2)
+    written = {r.stage: r.rows for r in spark.read.parquet(str(tmp_path / "green" / "counts")).collect()}
+    assert written == counts == {"input_rows": trips.count(), "output_rows": cleaned.count()}
+    _, none = TR.run_cleaning(spark, trips.limit(0), TR.clean_green, str(tmp_path / "none"))
+    assert none == {"input_rows": 0, "output_rows": 0}
