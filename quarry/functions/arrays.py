@@ -12,9 +12,14 @@ def join_list(c: Column | str, sep: str = ", ") -> Column:
     return F.array_join(col, sep)
 
 
-def cells_to_record(cells: Column | str, names: list[str]) -> Column:
-    """Cut a cell list to ``len(names)`` and pair it with the names as a map."""
+def cells_to_record(cells: Column | str, names: list[str] | Column) -> Column:
+    """Pair a cell list with names by position, as a map.
+
+    Further cells are cut and missing ones are null. If a name repeats, its
+    first position counts.
+    """
     col = F.col(cells) if isinstance(cells, str) else cells
-    keys = F.array(*[F.lit(n) for n in names])
-    values = F.transform(keys, lambda _k, i: F.get(col, i))
-    return F.map_from_arrays(keys, values)
+    keys = names if isinstance(names, Column) else F.array(*[F.lit(n) for n in names])
+    distinct = F.array_distinct(keys)
+    values = F.transform(distinct, lambda key: F.get(col, F.array_position(keys, key).cast("int") - 1))
+    return F.map_from_arrays(distinct, values)
