@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from quarry.llm.words import mixed, span_hashes, text_slices, windows, word_span
 #: Hash buckets for words, and for runs of three word shapes after them.
 WORD_BUCKETS, SHAPE_BUCKETS = 1 << 17, 1 << 12
 FEATURES = WORD_BUCKETS + SHAPE_BUCKETS
+#: Bytes of text handled at once; the numbers made of them take some 50 times as much.
+SLICE = 1_000_000
 #: Labelled documents used for fitting, chosen by a hash of their id.
 MAX_LABELLED = 20_000
 #: Log ratio below which a word marks toxic text; weaker differences are chance.
@@ -60,7 +61,7 @@ def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     The number after the last feature stands for the documents themselves.
     """
     counts = np.zeros((4, FEATURES + 1), np.int64)
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, SLICE):
         found, words = features(texts)
         corpus, good, written = (np.array(rows.column(name).to_pylist(), bool) for name in ("corpus", "good", "written"))
         doc = np.repeat(np.arange(len(texts)), words)
@@ -112,16 +113,15 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
     """The log importance weight of a text, at most 0: the sums of its features' log ratios under both pairs of models."""
 
-    @F.pandas_udf("double")
-    def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def weight(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             sums = []
-            rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string())], ["text"])
-            for _, texts in text_slices([rows]):
+            for _, texts in text_slices([pa.RecordBatch.from_arrays([batch], ["text"])], SLICE):
                 found, words = features(texts)
                 upto = np.concatenate([np.zeros((1, 2)), np.cumsum(ratios[found].sum(1, dtype=np.float64), 0)])
                 sums.append(np.minimum(np.diff(upto[np.concatenate([[0], np.cumsum(words)])], axis=0), 0).sum(1))
-            yield pd.Series(np.concatenate([*sums, np.zeros(0)]))
+            yield pa.array(np.concatenate([*sums, np.zeros(0)]))
 
     return weight(text)
 
@@ -140,18 +140,21 @@ def selection_threshold(scored: DataFrame, bins_per_unit: int = 1000) -> float:
     between -100 and 100.
     """
     size = scored.agg(F.sum(F.exp("log_weight"))).first()[0] or 0.0
-    place = F.floor(F.greatest(F.lit(-100.0), F.least(F.lit(100.0), "key")) * bins_per_unit)
+    place = F.floor(F.greatest(F.lit(-100.0), F.least(F.lit(100.0), "selection_key")) * bins_per_unit)
     counts = scored.groupBy(place.alias("bin")).count().toPandas().sort_values("bin", ascending=False)
     drawn = counts["bin"][counts["count"].cumsum() <= round(size)]
     return float(drawn.min()) / bins_per_unit if len(drawn) else float("inf")
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-    """``doc_id, log_weight, key`` of every document, the fitted ratios and the threshold for ``key``."""
-    ratios = fit_log_ratios(docs, labels)
-    scored = docs.select("doc_id", log_weight(F.coalesce("text", F.lit("")), ratios).alias("log_weight"))
-    scored = written_once(scored.withColumn("key", selection_key(F.col("log_weight"))), "document-weights")
-    return scored, ratios, selection_threshold(scored)
+def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> tuple[DataFrame, float]:
+    """``keep`` columns of ``docs`` (with doc_id), ``log_weight`` and ``selection_key``, and the threshold for the latter.
+
+    Each text is scored once, where it lies; Python gets the texts and gives back one number each.
+    """
+    weight = log_weight(F.coalesce("text", F.lit("")), fit_log_ratios(docs, labels))
+    scored = docs.select(*keep, weight.alias("log_weight"))
+    scored = written_once(scored.withColumn("selection_key", selection_key(F.col("log_weight"))), "scored-documents")
+    return scored, selection_threshold(scored)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -159,13 +162,16 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A null or empty text has weight 0 and is treated like good text. Without
     labels every document has weight 0, so all are drawn. Rows that repeat a
-    doc_id and text are drawn or left together.
+    doc_id and text are drawn or left together. Columns already called
+    ``log_weight`` or ``selection_key`` are dropped.
     """
-    _, ratios, threshold = score_documents(docs, labels)
-    return docs.filter(selection_key(log_weight(F.coalesce("text", F.lit("")), ratios)) >= threshold)
+    own = docs.drop("log_weight", "selection_key")
+    scored, threshold = score_documents(own, labels, own.columns)
+    return scored.filter(F.col("selection_key") >= threshold).select(*own.columns)
 
 
 def quality_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Log importance weight of every document, and whether it was drawn."""
-    scored, _, threshold = score_documents(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
-    return scored.select("doc_id", "log_weight", (F.col("key") >= threshold).alias("kept"))
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    scored, threshold = score_documents(docs, labels, ["doc_id"])
+    return scored.select("doc_id", "log_weight", (F.col("selection_key") >= threshold).alias("kept"))
