@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.bits import bit_table, may_be_listed
 from quarry.session import written_once
 from quarry.llm.words import shingle_sets, text_slices, windows, word_hashes
 
@@ -31,8 +32,8 @@ LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{4,}")
 #: Characters on each side of a value in which terms are considered, documents that must show a pair, and the disclosure threshold.
 REACH, LEAST_DOCS, DISCLOSURE = 60, 3, 0.5
-#: Places of the filter that a term passes before the joins; the size doesn't depend on the corpus.
-FILTER_SIZE = 1 << 19
+#: Different terms that a task counts before it hands the counts on.
+COUNTED_TERMS = 500_000
 
 
 def email_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -96,32 +97,49 @@ def term_hashes(terms: list[str]) -> np.ndarray:
 
 
 def _nearby_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, hash of a term and hash of the value that it stands near."""
-    for rows, texts in text_slices(batches):
-        row, values, terms = [], [], []
-        for i, text in enumerate(raw.decode() for raw in texts):
+    """Hash of a term and hash of the value that it stands near, once for each text."""
+    for _, texts in text_slices(batches):
+        values, terms, ends = [], [], [0]
+        for text in (raw.decode() for raw in texts):
             spans = pattern_spans(text)
             bare = without_spans(text, spans) if spans else text
             for _, start, end in spans:
                 high = end + REACH
                 near = [m[0] for m in WORD.finditer(bare, max(0, start - REACH), high) if m.end() < high or not LETTER.match(bare, high)]
                 values += [int.from_bytes(hashlib.blake2b(text[start:end].lower().encode(), digest_size=8).digest(), "little", signed=True)] * len(near)
-                row += [i] * len(near)
                 terms += near
-        columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), pa.array(term_hashes(terms).view(np.int64)), pa.array(values, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "term", "value"])
+            ends.append(len(terms))
+        row = np.repeat(np.arange(len(texts)), np.diff(ends))
+        found = np.unique(np.stack([row, term_hashes(terms).view(np.int64), np.array(values, np.int64)], 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 1]), pa.array(found[:, 2])], ["term", "value"])
+
+
+def term_sets(texts: list[bytes]) -> list[np.ndarray]:
+    """The sorted hashes of the distinct terms of each text."""
+    return shingle_sets([" ".join(WORD.findall(text.decode())).encode() for text in texts], 1)
+
+
+def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``term`` (hash) and in how many texts it occurs, one row for each term that the task has read."""
+    terms, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for _, texts in text_slices(batches):
+        found = np.concatenate(term_sets(texts))
+        terms, places = np.unique(np.concatenate([terms, found]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, np.ones(len(found), np.int64)]), len(terms)).astype(np.int64)
+        if len(terms) > COUNTED_TERMS:
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+            terms, counts = terms[:0], counts[:0]
+    yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
 
 
-def _terms_among(wanted: np.ndarray):
-    """``doc_id``, ``copy`` and hash of each distinct term of a text whose place in ``wanted`` is set."""
+def _terms_among(table: np.ndarray):
+    """``copy`` and hash of each distinct term of a text that may be in the bit table."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            words = [" ".join(WORD.findall(text.decode())).encode() for text in texts]
-            sets = [terms[wanted[terms % np.uint64(len(wanted))]] for terms in shingle_sets(words, 1)]
+            sets = [terms[may_be_listed(table, terms.view(np.int64))] for terms in term_sets(texts)]
             row = pa.array(np.repeat(np.arange(len(sets)), [len(terms) for terms in sets]))
-            terms = pa.array(np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(row), rows.column("copy").take(row), terms], ["doc_id", "copy", "term"])
+            yield pa.RecordBatch.from_arrays([rows.column("copy").take(row), pa.array(np.concatenate(sets).view(np.int64))], ["copy", "term"])
 
     return run
 
@@ -149,19 +167,18 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """``copy, terms``: hash of each text that holds revealing terms, and the hashes of these terms.
 
     A term reveals a value if it stands near it in at least ``LEAST_DOCS``
-    documents, and in at least the share ``DISCLOSURE`` of all documents with
-    the term. Rows that repeat a doc_id count as one document, and rows without
-    one don't count, but their texts are searched like others.
+    texts, and in at least the share ``DISCLOSURE`` of all texts with the term.
+    Repeated rows count each time. Frequencies are added up within each task
+    first; texts are searched only for terms that passed.
     """
-    near = docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_nearby_terms, "doc_id bigint, term bigint, value bigint")
-    pairs = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("both")).filter(F.col("both") >= LEAST_DOCS)
+    near = docs.select("text").mapInArrow(_nearby_terms, "term bigint, value bigint")
+    pairs = near.groupBy("term", "value").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_DOCS)
     most = written_once(pairs.groupBy("term").agg(F.max("both").alias("both")), "terms-near-values")
-    wanted = np.zeros(FILTER_SIZE, bool)
-    wanted[[row.slot for row in most.select(F.pmod("term", F.lit(FILTER_SIZE)).alias("slot")).distinct().collect()]] = True  # at most FILTER_SIZE numbers
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
-    places = written_once(hashed.mapInArrow(_terms_among(wanted), "doc_id bigint, copy bigint, term bigint"), "term-places")
-    frequencies = places.groupBy("term").agg(F.count_distinct("doc_id").alias("n"))
-    revealing = written_once(most.join(frequencies, "term").filter(F.col("both") >= DISCLOSURE * F.col("n")).select("term"), "revealing-terms")
+    frequencies = docs.select("text").mapInArrow(_term_frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    revealing = most.join(frequencies, "term").filter(F.col("both") >= DISCLOSURE * F.col("n")).select("term")
+    revealing = written_once(revealing, "revealing-terms")
+    hashed = docs.select(F.xxhash64("text").alias("copy"), "text")
+    places = hashed.mapInArrow(_terms_among(bit_table(revealing, F.col("term"))), "copy bigint, term bigint")
     return written_once(places.join(revealing, "term").groupBy("copy").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.bits import bit_table, may_be_listed
 from quarry.llm.words import mixed, span_hashes, text_slices
 from quarry.session import written_once
 
@@ -25,8 +26,8 @@ BLANKS = np.isin(np.arange(256), list(b" \t")) | BREAKS
 TRIE_ENTRIES, TABLE_ENTRIES = 400_000, 20_000
 #: Bytes of text counted at once before the trie takes the result.
 SLICE = 2_000_000
-#: Bytes of a word id, and places of the bit table of frequent phrases (16 MB at any corpus size).
-ID, PLACES = 8, 1 << 27
+#: Bytes of a word id.
+ID = 8
 #: Groups in which phrases are ranked before those of one language meet.
 RANK_GROUPS = 32
 
@@ -136,9 +137,7 @@ def _phrase_counts(shortest: int, longest: int, known: int, table: np.ndarray):
             if n < shortest:
                 continue
             high = (words.ids >> np.uint64(32)).astype(np.int64)
-            places = high if known == 1 else 31 * high + np.append(high[1:], 0)
-            places %= PLACES
-            frequent = (table[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+            frequent = may_be_listed(table, high if known == 1 else 31 * high + np.append(high[1:], 0))
             linked = words.follows & frequent
             if known == 1:
                 linked[:-1] &= frequent[1:]
@@ -159,20 +158,10 @@ def _phrase_counts(shortest: int, longest: int, known: int, table: np.ndarray):
     return run
 
 
-def bit_table(frequent: DataFrame, width: int) -> np.ndarray:
-    """Bits at the places of all phrases of ``width`` words, put together in Spark; ``PLACES`` bits at any number of phrases.
-
-    Phrases that share a place with a frequent one are counted in vain, and
-    their true counts then drop them.
-    """
+def phrase_place(width: int) -> Column:
+    """The number under which tasks look up a phrase of one or two words in the bit table."""
     high = [F.conv(F.hex(F.substring("phrase", ID * i + 1, ID // 2)), 16, 10).cast("bigint") for i in range(width)]
-    place = F.pmod(high[0] if width == 1 else 31 * high[0] + high[1], F.lit(PLACES)) + 1
-    bits = frequent.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-    table = np.zeros(PLACES // 8, np.uint8)
-    for row in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():  # at most PLACES bits
-        own = np.frombuffer(row.bits, np.uint8)
-        table[(row.part - 1) * len(own) : row.part * len(own)] = own
-    return table
+    return high[0] if width == 1 else 31 * high[0] + high[1]
 
 
 def merged(runs: DataFrame, shortest: int, least: int) -> DataFrame:
@@ -214,7 +203,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     found, known = [words.select("phrase", "n")], 1
     for shortest, upto in ((2, 2), (3, longest)):
         if upto >= shortest:
-            runs = docs.mapInArrow(_phrase_counts(shortest, upto, known, bit_table(found[-1], known)), "phrase binary, n bigint")
+            runs = docs.mapInArrow(_phrase_counts(shortest, upto, known, bit_table(found[-1], phrase_place(known))), "phrase binary, n bigint")
             found.append(written_once(merged(runs, shortest, least), "frequent-phrases"))
             known = 2
     phrases = found[1] if len(found) == 2 else found[1].unionByName(found[2])

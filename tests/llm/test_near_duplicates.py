@@ -60,3 +60,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(2000, 2001)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**dict.fromkeys(order, min(order)), 2000: 2000, 2001: 2000}
+
+
+def test_many_texts_of_one_template(spark):
+    rng = random.Random(9)
+    template = [f"t{i}" for i in range(60)]
+    rows = [(i, " ".join(f"x{rng.randrange(10**6)}" if rng.random() < rng.choice([0.02, 0.05]) else w for w in template)) for i in range(700)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 2)
