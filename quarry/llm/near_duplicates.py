@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -88,15 +88,38 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.filter(similar("na", "nb", "both", percent)).select("a", "b")
 
 
+def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of classes in different components that may be similar, found by their rarest shingles.
+
+    ``sets`` holds ``class, component, shingles``. If two sets of n and m
+    shingles share ``percent`` percent of their union, they also share one of the
+    first ``n - percent * n / 100 + 1`` shingles of each, in any order that is
+    the same for all. With rare ones first, sets that only have common
+    shingles in common don't meet. Of the components that share a shingle, the
+    largest isn't paired with itself.
+    """
+    shingles = sets.select("class", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    frequent = written_once(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle-uses")
+    place = F.row_number().over(Window.partitionBy("class").orderBy("uses", "shingle"))
+    first = shingles.join(frequent, "shingle").withColumn("place", place)
+    first = written_once(first.filter(f"uses > 1 AND place <= n - ({percent} * n + 99) div 100 + 1").select("class", "component", "n", "shingle"), "rare-shingles")
+    shares = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = shares.groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+    several = written_once(first.join(largest.filter("components > 1"), "shingle"), "shared-rare-shingles")
+    others = several.filter("component <> largest").select("shingle", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("to"))
+    pairs = several.join(others, "shingle").filter(f"component <> to AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+    return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+
+
 def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` over classes of equal shingle sets that a chain of links connects.
 
     A bucket (equal band hash) may hold very many classes, so its pairs are
     not listed. First every class is compared with the bucket's smallest one,
-    then with its largest among those not yet connected to it; what remains
-    are the few classes of a bucket that still lie in different components,
-    and only these are compared pair by pair. What is known of each bucket is
-    written before a join, so that adaptive execution can split large buckets.
+    then with its largest among those not yet connected to it. Classes of
+    buckets that still hold different components are then compared where they
+    share a rare shingle. What is known of each bucket is written before a
+    join, so that adaptive execution can split large buckets.
     """
     classes = signatures.filter("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
@@ -114,13 +137,13 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
     sized = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     for extreme in (F.min, F.max, None):
         if extreme is None:
-            other = members.select("bucket", F.col("class").alias("hub"), F.col("n").alias("m"), F.col("component").alias("to"))
-            pairs = members.join(other, "bucket").filter("component < to")
+            open_classes = members.select("class", "component").distinct()
+            pairs = rare_pairs(written_once(sets.join(open_classes, "class"), "near-open-sets"), percent)
         else:
             hubs = members.groupBy("bucket").agg(extreme(F.struct("class", "n", "component")).alias("h"))
             hubs = hubs.select("bucket", F.expr("h.class AS hub"), F.expr("h.n AS m"), F.expr("h.component AS to"))
             pairs = members.join(written_once(hubs, "near-hubs"), "bucket").filter("component <> to")
-        pairs = pairs.filter(sized).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
+            pairs = pairs.filter(sized).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
         found = written_once(confirmed(pairs, sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
