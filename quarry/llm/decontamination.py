@@ -126,7 +126,7 @@ def found_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: in
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found; all columns stay."""
     found = found_items(docs, benchmark).select(F.col("doc_id").alias("found_in")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found_in"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["found_in"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

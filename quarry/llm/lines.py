@@ -64,19 +64,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     An empty table gives an empty table.
     """
     dropped = repeated_lines(docs, min_chars, min_docs)
-    split = docs.withColumn("text", F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1))
-    lines, gone = F.col("text"), F.coalesce(F.col("line_positions"), F.array().cast("array<int>"))
+    split = docs.drop("n_lines", "n_dropped").withColumn("text", F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1))
+    lines, gone = split["text"], F.coalesce(dropped["line_positions"], F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    return (
-        split.join(dropped, split["doc_id"] == dropped["line_doc"], "left")
-        .withColumns(
-            {
-                "n_lines": F.size(lines).cast("bigint"),
-                "n_dropped": F.size(gone).cast("bigint"),
-                "text": F.array_join(F.transform(kept, lambda pos: lines[pos]), "\n"),
-            }
-        )
-        .drop("line_doc", "line_positions")
+    text = F.array_join(F.transform(kept, lambda pos: lines[pos]), "\n").alias("text")
+    return split.join(dropped, split["doc_id"] == dropped["line_doc"], "left").select(
+        *[text if name == "text" else split[name] for name in split.columns],
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.size(gone).cast("bigint").alias("n_dropped"),
     )
 
 
