@@ -34,7 +34,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates."""
     dropped = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(dropped, F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["copy"], "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
