@@ -95,19 +95,22 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     shingles share ``percent`` percent of their union, they also share one of the
     first ``n - percent * n / 100 + 1`` shingles of each, in any order that is
     the same for all. With rare ones first, sets that only have common
-    shingles in common don't meet. Of the components that share a shingle, the
-    largest isn't paired with itself.
+    shingles in common don't meet. The first shingle that two sets share also
+    bounds how many can follow it, which rules out sets with different edits of
+    one text. Of the components that share a shingle, the largest isn't paired
+    with itself.
     """
     shingles = sets.select("class", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     frequent = written_once(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle-uses")
     place = F.row_number().over(Window.partitionBy("class").orderBy("uses", "shingle"))
     first = shingles.join(frequent, "shingle").withColumn("place", place)
-    first = written_once(first.filter(f"uses > 1 AND place <= n - ({percent} * n + 99) div 100 + 1").select("class", "component", "n", "shingle"), "rare-shingles")
+    first = written_once(first.filter(f"uses > 1 AND place <= n - ({percent} * n + 99) div 100 + 1").select("class", "component", "n", "shingle", "place"), "rare-shingles")
     shares = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = shares.groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
     several = written_once(first.join(largest.filter("components > 1"), "shingle"), "shared-rare-shingles")
-    others = several.filter("component <> largest").select("shingle", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("to"))
-    pairs = several.join(others, "shingle").filter(f"component <> to AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+    others = several.filter("component <> largest").select("shingle", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("to"), F.col("place").alias("at"))
+    enough = f"{100 + percent} * (1 + least(n - place, m - at)) >= {percent} * (n + m)"
+    pairs = several.join(others, "shingle").filter(f"component <> to AND {enough}")
     return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
 
 
