@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.arrays import join_list
 from quarry.functions.dates import post_date
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS, tokenize
 from quarry.operators.ranking import top_n_per_group
+from quarry.operators.relational import with_position
 from quarry.operators.text import sum_kv_lines, word_count
 from quarry.session import run_dir
-from quarry.sources.files import scan_text, write_csv, write_kv_text
+from quarry.sources.files import scan_json, scan_text, write_csv, write_json, write_kv_text
 from quarry.sources.tables import read_table
 
 # Words left out of the frequent-word report (compared after lower-casing).
@@ -118,13 +120,19 @@ SELECT * FROM r WHERE rank <= 200
 """.replace("__TOKEN__", TOKEN_PATTERN).replace("__STOP__", ", ".join(f"'{w}'" for w in STOP_WORDS))
 
 
-def top_words_by_label(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
-    """The ``k`` most frequent lower-cased non-stop words of each label.
+def sample_posts(posts: DataFrame, fraction: float) -> DataFrame:
+    """About this part of the posts, chosen by a hash of the id: always the same ones, and all copies of a post alike."""
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    return posts if fraction >= 1 else posts.filter(share < fraction)
+
+
+def top_words_by_label(spark: SparkSession, data_dir: str, k: int = 200, fraction: float = 1.0) -> DataFrame:
+    """The ``k`` most frequent lower-cased non-stop words of each label, in all posts or a sample of them.
 
     Counting is a partial aggregate per (label, word); the rank keeps at most
     ``k`` rows per label on each side of the shuffle.
     """
-    posts = _tweets(spark, data_dir)
+    posts = sample_posts(_tweets(spark, data_dir), fraction)
     words = posts.select("target", F.explode(F.transform(tokenize("text"), lambda t: F.lower(t))).alias("word"))
     counts = words.filter(~F.col("word").isin(*STOP_WORDS)).groupBy("target", "word").agg(
         F.count(F.lit(1)).alias("count")
@@ -226,6 +234,83 @@ def hashtag_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtag_trend(_tweets(spark, data_dir))
 
 
+def emerging_words(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words of each month whose share of negative posts grew most surely since the month before.
+
+    A word's score is the difference of both shares over its standard error.
+    A post counts once per word; repeated rows count once. Months whose
+    preceding month has no posts are left out.
+    """
+    dated = posts.filter(F.col("target") == 0).distinct().select("text", F.trunc(post_date("date"), "month").alias("month")).filter("month IS NOT NULL")
+    totals = dated.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    after = F.add_months("month", 1).alias("month")
+    months = totals.join(totals.select(after, F.col("n").alias("m")), "month")
+    lowered = F.array_distinct(F.transform(tokenize("text"), F.lower))
+    kept = F.filter(lowered, lambda w: ~(w.isin(*STOP_WORDS) | w.startswith("@") | w.startswith("http")))
+    words = dated.select("month", F.explode(kept).alias("word")).groupBy("month", "word").agg(F.count(F.lit(1)).alias("a"))
+    both = words.join(words.select(after, "word", F.col("a").alias("b")), ["month", "word"], "left").join(months, "month")
+    a, b, n, m = F.col("a"), F.coalesce("b", F.lit(0)), F.col("n"), F.col("m")
+    grown = both.filter(a * m > b * n).withColumns({"share": a / n, "earlier_share": b / m, "p": (a + b) / (n + m)})
+    score = (F.col("share") - F.col("earlier_share")) / F.sqrt(F.col("p") * (1 - F.col("p")) * (1 / n + 1 / m))
+    scored = grown.withColumn("score", score).withColumn("rounded", F.round("score", 9))
+    top = top_n_per_group(scored, ["month"], "rounded", k, ["word"], "rank")
+    return top.select("month", F.col("rank").cast("int").alias("rank"), "word", "share", "earlier_share", "score")
+
+
+EMERGING_COMPLAINTS_SQL = r"""
+WITH posts AS (
+  SELECT text, date_trunc('month', try_strptime(substr(date, 5, 6) || ' ' || right(date, 4), '%b %d %Y'))::DATE AS month
+  FROM (SELECT DISTINCT * FROM tweets) WHERE target = 0
+    AND regexp_full_match(date, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} [A-Z]{2,5} \d{4}')),
+totals AS (SELECT month, count(*) AS n FROM posts WHERE month IS NOT NULL GROUP BY 1),
+found AS (SELECT month, unnest(list_distinct(list_transform(regexp_extract_all(text, '__TOKEN__'), lambda x: lower(x)))) AS word FROM posts),
+words AS (SELECT month, word, count(*) AS a FROM found
+          WHERE word NOT IN (__STOP__) AND NOT starts_with(word, '@') AND NOT starts_with(word, 'http') GROUP BY 1, 2),
+both_months AS (
+  SELECT w.month, w.word, w.a, coalesce(e.a, 0) AS b, t.n, s.n AS m FROM words w JOIN totals t ON t.month = w.month
+  JOIN totals s ON s.month = w.month - INTERVAL 1 MONTH LEFT JOIN words e ON e.month = s.month AND e.word = w.word),
+scored AS (SELECT month, word, a / n AS share, b / m AS earlier_share,
+                  (a / n - b / m) / sqrt((a + b) / (n + m) * (1 - (a + b) / (n + m)) * (1 / n + 1 / m)) AS score
+           FROM both_months WHERE a * m > b * n),
+ranked AS (SELECT month, row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, word)::INT AS rank, word, share, earlier_share, score FROM scored)
+SELECT * FROM ranked WHERE rank <= 20
+""".replace("__TOKEN__", TOKEN_PATTERN).replace("__STOP__", ", ".join(f"'{w}'" for w in STOP_WORDS))
+
+
+def emerging_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that negative posts use far more often in a month than in the month before."""
+    return emerging_words(_tweets(spark, data_dir))
+
+
+def prompt_batches(posts: DataFrame, size: int = 50) -> DataFrame:
+    """Posts in batches of ``size``, each with one prompt text that lists them by number.
+
+    White space within a text becomes single spaces; posts without other text
+    are left out, and equal ones with the same id count once. Positions come
+    from a distributed sort, and no task holds more than single batches.
+    """
+    cleaned = posts.select("id", join_list(tokenize("text"), " ").alias("text")).filter("text != ''").distinct()
+    placed = with_position(cleaned, [F.col("id"), F.col("text")])
+    batches = placed.groupBy((F.floor(F.col("position") / size) + 1).alias("batch")).agg(F.array_sort(F.collect_list(F.struct("position", "id", "text"))).alias("own"))
+    lines = F.transform("own", lambda post, i: F.concat((i + 1).cast("string"), F.lit(". "), post["text"]))
+    return batches.select("batch", F.size("own").alias("posts"), F.col("own.id").alias("ids"), join_list(lines, "\n").alias("prompt"))
+
+
+SENTIMENT_PROMPT_BATCHES_SQL = r"""
+WITH posts AS (SELECT DISTINCT id, array_to_string(regexp_extract_all(text, '__TOKEN__'), ' ') AS text FROM tweets),
+placed AS (SELECT *, row_number() OVER (ORDER BY id, text) - 1 AS position FROM posts WHERE text != '')
+SELECT position // 50 + 1 AS batch, count(*)::INT AS posts, list(id ORDER BY position) AS ids,
+       string_agg((position % 50 + 1) || '. ' || text, chr(10) ORDER BY position) AS prompt
+FROM placed GROUP BY 1
+""".replace("__TOKEN__", TOKEN_PATTERN)
+
+
+def sentiment_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts as prompts for a language model that judges sentiment, written as JSON and read back."""
+    batches = prompt_batches(_tweets(spark, data_dir))
+    return scan_json(spark, write_json(batches, f"{run_dir(spark, 'prompts')}/batches"), batches.schema)
+
+
 def sentiment_model(posts: DataFrame, num_features: int = 1 << 18):
     """Train a label model on post words: hashed term counts and multinomial Naive Bayes.
 

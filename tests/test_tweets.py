@@ -101,3 +101,23 @@ def test_hashtag_trend_equals_a_plain_count(spark, odd_dir):
             counts.setdefault((tag, row.day.replace(day=1)), []).append(row.target == 4)
     found = {(r.tag, r.month): (r.posts, r.positive_share) for r in TW.hashtag_trend(posts).collect()}
     assert found == {key: (len(own), sum(own) / len(own)) for key, own in counts.items()} and found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "query, sql", [(TW.emerging_complaints, TW.EMERGING_COMPLAINTS_SQL), (TW.sentiment_prompt_batches, TW.SENTIMENT_PROMPT_BATCHES_SQL)]
+)
+def test_complaints_and_prompts_equal_sql(spark, data_root, folder, query, sql):
+    compare_with_sql(query(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", sql)
+
+
+def test_prompts_by_hand(spark):
+    posts = [(2, " b\n\tc\u00a0"), (2, "b c"), (1, "z"), (1, "a"), (3, " "), (None, None)]
+    found = TW.prompt_batches(spark.createDataFrame(posts, "id bigint, text string"), size=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, [1, 1], "1. a\n2. z"), (2, 1, [2], "1. b c")]
+
+
+def test_samples_keep_all_copies_of_a_post(spark):
+    posts = spark.range(1000).union(spark.range(1000))
+    counts = {r["count"] for r in TW.sample_posts(posts, 0.3).groupBy("id").count().collect()}
+    assert counts == {2} and 400 < TW.sample_posts(posts, 0.3).count() < 800
