@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from quarry.llm.decontamination import found_items
 from quarry.llm.licences import NOTICES, find_licences
 from quarry.llm.personal_data import find_personal_data, luhn, pattern_spans
@@ -67,7 +69,7 @@ def test_revealing_terms_are_replaced_in_all_texts(spark):
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, None)]
     rows += [(i, PROSE) for i in range(4, 60)] + [(60, "He is a licensed driver of version two.")]
-    found = sorted((r.doc_id, r.paragraph, r.licence) for r in find_licences(spark.createDataFrame(rows, SCHEMA)).collect())
+    found = sorted((r.doc_id, r.line, r.licence) for r in find_licences(spark.createDataFrame(rows, SCHEMA)).collect())
     assert found == [(1, 1, "mit"), (2, 0, "apache")]
 
 
@@ -78,6 +80,22 @@ def test_licence_headers_of_many_texts(spark):
     assert found == {(i, ("mit", "bsd")[i % 2]) for i in range(60)}
 
 
+def test_wrapped_headers_of_all_families(spark):
+    headers = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
+    rows = []
+    for i, (_, notice) in enumerate(headers):
+        comment = "\n".join(f" * {line}" for line in textwrap.wrap(notice, 60))
+        rows.append((i, f"/*\n * Copyright of a made-up author\n *\n{comment}\n */\nint main"))
+    rows += [(100 + i, f"{PROSE}\nThe terms of the License were under discussion, as free software can be used by any person. {PROSE}") for i in range(50)]
+    found = sorted((r.doc_id, r.line, r.licence) for r in find_licences(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == [(i, 3, family) for i, (family, _) in enumerate(headers)]
+
+
+def test_documents_without_licences(spark):
+    for rows in ([], [(1, None), (2, ""), (None, "\n\n")]):
+        assert find_licences(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "if Anna has 12 apples and gives 5 apples to her friend Boris how many of the 12 apples are then left for her"
     changed = item.replace("Anna", "Clara").replace("12", "30").replace("Boris", "David")
