@@ -59,10 +59,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def _powers(size: int, known: list = []) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64, kept for the next call."""
+    """Powers of an odd number and of its inverse modulo 2**64, kept for the next call.
+
+    They grow with the texts seen, as what is kept when a job starts is sent to its tasks.
+    """
     if not known or len(known[0]) < size:
         inverse = np.uint64(pow(int(ODD), -1, 2**64))
-        known[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(size, SLICE_BYTES), x)])) for x in (ODD, inverse)]
+        known[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(1 << size.bit_length(), x)])) for x in (ODD, inverse)]
     return known[0], known[1]
 
 
