@@ -5,4 +5,7 @@
 * ``trips``     - trip cleaning, metrics, weather, profiling
 * ``tweets``    - word counts, samples, sentiment scoring and a label model
 * ``scraping``  - page element queries and the player-profile scrape
+* ``customers``, ``sales`` - reference checks, retention and sales reports of the shop
+* ``monitoring``, ``validation``, ``demand``, ``services`` - trip reports
+* ``seasons``, ``players`` - typed records and reports of scraped players
 """
