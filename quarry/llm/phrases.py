@@ -1,8 +1,9 @@
 """Phrases whose words stand together more often than chance, mined from whole texts.
 
-Each task counts phrases in a trie of word ids whose lower parts are hash
-tables, and hands over whole subtrees as sorted runs when the trie is full.
-The runs are merged in partitions that hold one range of the trie each.
+Short marks of all pairs of words are counted first, which rules out most
+phrases. Each task counts the others in a trie of word ids whose lower parts
+are hash tables, and hands over whole subtrees as sorted runs when the trie is
+full. The runs are merged in partitions that hold one range of the trie each.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BLANKS = np.isin(np.arange(256), list(b" \t")) | BREAKS
 TRIE_ENTRIES, TABLE_ENTRIES = 400_000, 20_000
 #: Bytes of text counted at once before the trie takes the result.
 SLICE = 2_000_000
+#: Pairs of words whose marks a task counts together.
+PAIRS = 4_000_000
 #: Bytes of a word id.
 ID = 8
 #: Groups in which phrases are ranked before those of one language meet.
@@ -126,52 +129,74 @@ def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, first
 
 
-def _phrase_counts(shortest: int, longest: int, known: int, table: np.ndarray):
-    """Counts of phrases of ``shortest`` to ``longest`` words whose parts of ``known`` words may all be frequent."""
+def high_bits(ids: np.ndarray) -> np.ndarray:
+    """The upper half of each word id, under which the bit table lists frequent words."""
+    return (ids >> np.uint64(32)).astype(np.int64)
+
+
+def pair_marks(ids: np.ndarray) -> np.ndarray:
+    """A 32-bit number for each word and the one after it; few pairs share one."""
+    high = high_bits(ids)
+    return (31 * high + np.append(high[1:], 0)[: len(high)]).astype(np.uint32)
+
+
+def _pair_counts(frequent_words: np.ndarray):
+    """Uses of each mark of two words in a row that may both be frequent."""
+
+    def counted_marks(marks: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([*marks, np.zeros(0, np.uint32)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["mark", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
+        marks, size = [], 0
         for rows, texts in text_slices(batches, SLICE):
             words = Words(rows, texts)
-            n = len(words.ids)
-            if n < shortest:
-                continue
-            high = (words.ids >> np.uint64(32)).astype(np.int64)
-            frequent = may_be_listed(table, high if known == 1 else 31 * high + np.append(high[1:], 0))
+            frequent = may_be_listed(frequent_words, high_bits(words.ids))
             linked = words.follows & frequent
-            if known == 1:
-                linked[:-1] &= frequent[1:]
+            linked[:-1] &= frequent[1:]
+            marks.append(pair_marks(words.ids)[linked])
+            size += len(marks[-1])
+            if size >= PAIRS:
+                yield counted_marks(marks)
+                marks, size = [], 0
+        yield counted_marks(marks)
+
+    return run
+
+
+def _phrase_counts(longest: int, frequent_pairs: np.ndarray):
+    """Counts of phrases of 2 to ``longest`` words whose pairs may all be frequent."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PhraseTrie()
+        for rows, texts in text_slices(batches, SLICE):
+            words = Words(rows, texts)
+            linked = words.follows & may_be_listed(frequent_pairs, pair_marks(words.ids))
             # A phrase is numbered by its first words' number and its last word, as a node below its parent.
             number = coded(words.ids)[0]
-            nodes, at = number, np.arange(n)
+            nodes, at = number, np.arange(len(number))
             for width in range(2, longest + 1):
                 stay = linked[at + width - 2]
                 at, nodes = at[stay], nodes[stay]
+                if not len(at):
+                    break
                 nodes, first = coded(nodes << 32 | number[at + width - 1])
-                if width >= shortest and len(at):
-                    phrases = words.ids[at[first][:, None] + np.arange(width)]
-                    trie.add(id_bytes(phrases), np.bincount(nodes).tolist())
-                    if trie.size > trie.entries:
-                        yield from trie.largest(trie.entries // 2)
+                phrases = words.ids[at[first][:, None] + np.arange(width)]
+                trie.add(id_bytes(phrases), np.bincount(nodes).tolist())
+                if trie.size > trie.entries:
+                    yield from trie.largest(trie.entries // 2)
         yield from trie.largest(0)
 
     return run
 
 
-def phrase_place(width: int) -> Column:
-    """The number under which tasks look up a phrase of one or two words in the bit table."""
-    high = [F.conv(F.hex(F.substring("phrase", ID * i + 1, ID // 2)), 16, 10).cast("bigint") for i in range(width)]
-    return high[0] if width == 1 else 31 * high[0] + high[1]
-
-
-def merged(runs: DataFrame, shortest: int, least: int) -> DataFrame:
+def merged(runs: DataFrame, least: int) -> DataFrame:
     """Phrases counted at least ``least`` times over all runs.
 
-    A pair of words is a whole path of the trie and is dealt by its hash.
-    Longer phrases meet in ranges of the trie with borders taken from the runs,
-    so those below a very common pair spread over several tasks.
+    They meet in ranges of the trie with borders taken from the runs, so those
+    below a very common pair spread over several tasks.
     """
-    dealt = runs.repartition("phrase") if shortest == 2 else written_once(runs, "phrase-runs").repartitionByRange("phrase")
+    dealt = written_once(runs, "phrase-runs").repartitionByRange("phrase")
     return dealt.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
@@ -200,13 +225,12 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     words = written_once(counted.filter(F.col("n") >= least), "frequent-words")
     totals = written_once(counted.groupBy("lang").agg(F.sum("n").alias("total")), "language-totals")
 
-    found, known = [words.select("phrase", "n")], 1
-    for shortest, upto in ((2, 2), (3, longest)):
-        if upto >= shortest:
-            runs = docs.mapInArrow(_phrase_counts(shortest, upto, known, bit_table(found[-1], phrase_place(known))), "phrase binary, n bigint")
-            found.append(written_once(merged(runs, shortest, least), "frequent-phrases"))
-            known = 2
-    phrases = found[1] if len(found) == 2 else found[1].unionByName(found[2])
+    high = F.conv(F.hex(F.substring("phrase", 1, ID // 2)), 16, 10).cast("bigint")
+    pairs = docs.mapInArrow(_pair_counts(bit_table(words, high)), "mark bigint, n bigint")
+    # Tasks have counted their marks already, so they are dealt without another count before the shuffle.
+    pairs = pairs.repartition("mark").groupBy("mark").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    runs = docs.mapInArrow(_phrase_counts(longest, bit_table(pairs, F.col("mark"))), "phrase binary, n bigint")
+    phrases = written_once(merged(runs, least), "frequent-phrases")
 
     inner = F.array(F.expr(f"substring(phrase, 1, length(phrase) - {ID})"), F.expr(f"substring(phrase, {ID + 1})"))
     around = phrases.filter(F.length("phrase") > 2 * ID).select(F.explode(inner).alias("part"), "n")
@@ -219,7 +243,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ")
     spelt = spelt.groupBy("phrase", "a").agg(F.first("lang").alias("lang"), text.alias("text")).join(totals, "lang")
 
-    parts = found[0].unionByName(phrases)
+    parts = words.select("phrase", "n").unionByName(phrases)
     cuts = spelt.withColumn("cut", F.explode(F.expr(f"sequence({ID}, length(phrase) - {ID}, {ID})")))
     cuts = cuts.withColumns({"first": F.expr("substring(phrase, 1, cut)"), "rest": F.expr("substring(phrase, cut + 1)")})
     for side, count in (("first", "l"), ("rest", "r")):

@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.llm.phrases import PhraseTrie, collocations, cut_score
+from quarry.llm.bits import PLACES
+from quarry.llm.phrases import PhraseTrie, _pair_counts, _phrase_counts, collocations, cut_score
 
 
 def plain_collocations(rows, least, longest, best, share=100):
@@ -78,6 +81,19 @@ def test_trie_bursts_and_hands_over_sorted_runs():
     assert found == expected
 
 
+def test_only_phrases_of_frequent_pairs_leave_a_task():
+    texts = ["a b c"] * 9 + ["c a", "b a", "c b", "a c"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["de"] * len(texts))], ["text", "lang"])
+    (marks,) = _pair_counts(np.full(PLACES // 8, 255, np.uint8))([batch])
+    assert sorted(marks.column("n").to_pylist()) == [1, 1, 1, 1, 9, 9]
+    listed = np.zeros(PLACES // 8, np.uint8)
+    for mark, n in zip(*(column.to_pylist() for column in marks.columns)):
+        if n == 9:
+            listed[mark % PLACES >> 3] |= 1 << (mark & 7)
+    (run,) = _phrase_counts(5, listed)([batch])
+    assert sorted((len(phrase) // 8, n) for phrase, n in zip(*(column.to_pylist() for column in run.columns))) == [(2, 9), (2, 9), (3, 9)]
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     a, n, l, r = 9_007_199_254_741, 9_223_372_036_854_775_807, 9_007_199_254_993, 90_071_992_547_409_931
     row = spark.createDataFrame([(a, n, l, r)], "a bigint, n bigint, l bigint, r bigint").select(cut_score(*map(F.col, "anlr"))).first()
