@@ -135,7 +135,7 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen")).select("class", "text")
     sets = written_once(texts.mapInArrow(_sets(width), "class bigint, shingles array<bigint>").dropDuplicates(["class"]), "near-sets")
 
-    links = None
+    components = None
     members = members.select("bucket", "class", "n", F.col("class").alias("component"))
     sized = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     for extreme in (F.min, F.max, None):
@@ -148,8 +148,9 @@ def linked_classes(docs: DataFrame, signatures: DataFrame, width: int, percent:
             pairs = members.join(written_once(hubs, "near-hubs"), "bucket").filter("component <> to")
             pairs = pairs.filter(sized).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
         found = written_once(confirmed(pairs, sets, percent), "near-links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
+        # What earlier links connect is a star by now, which takes far fewer rounds than the links themselves.
+        known = found if components is None else found.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        components = connected_components(known)
         if extreme is None:
             return components
         joined = members.drop("component").join(components, F.col("class") == F.col("node"), "left")

@@ -68,3 +68,19 @@ def test_many_texts_of_one_template(spark):
     rows = [(i, " ".join(f"x{rng.randrange(10**6)}" if rng.random() < rng.choice([0.02, 0.05]) else w for w in template)) for i in range(700)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 2)
+
+
+def test_known_components_are_not_searched_again(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(k, " ".join([*words[:k], "new", *words[k:]])) for k in range(8)]
+    calls = []
+
+    def recorded(links):
+        found = connected_components(links)
+        calls.append(({tuple(r) for r in links.collect()}, {tuple(r) for r in found.collect()}))
+        return found
+
+    monkeypatch.setattr("quarry.llm.near_duplicates.connected_components", recorded)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=2).collect()
+    assert {r.component_id for r in found} == {0}
+    assert calls[0][1] and all(before[1] <= after[0] for before, after in zip(calls, calls[1:]))
