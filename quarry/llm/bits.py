@@ -25,6 +25,6 @@ def bit_table(df: DataFrame, place: Column) -> np.ndarray:
 
 
 def may_be_listed(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether the bit at each value (modulo ``PLACES``) is set."""
-    places = values % PLACES
+    """Whether the bit at each value (modulo the bits of the table) is set."""
+    places = values % (8 * len(table))
     return (table[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)

@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than chance, mined from whole texts.
 
-Short marks of all pairs of words are counted first, which rules out most
-phrases. Each task counts the others in a trie of word ids whose lower parts
+Short marks of all pairs of words are counted first, then runs of three words
+in arrays of small counters, which rules out most phrases. Each task counts the others in a trie of word ids whose lower parts
 are hash tables, and hands over whole subtrees as sorted runs when the trie is
 full. The runs are merged in partitions that hold one range of the trie each.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_be_listed
-from quarry.llm.words import mixed, span_hashes, text_slices
+from quarry.llm.words import mixed, span_hashes, text_slices, windows
 from quarry.session import written_once
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -29,6 +29,12 @@ TRIE_ENTRIES, TABLE_ENTRIES = 400_000, 20_000
 SLICE = 2_000_000
 #: Pairs of words whose marks a task counts together.
 PAIRS = 4_000_000
+#: Counters in one row, and the most that a task holds for runs of three words (64 MB where ``least`` fits a byte).
+BLOCK, COUNTERS = 1 << 16, 1 << 26
+#: Words of all texts for each counter.
+WORDS_PER_COUNTER = 16
+#: A bit table in which everything is listed.
+ALL_LISTED = np.full(1, 255, np.uint8)
 #: Bytes of a word id.
 ID = 8
 #: Groups in which phrases are ranked before those of one language meet.
@@ -164,19 +170,79 @@ def _pair_counts(frequent_words: np.ndarray):
     return run
 
 
-def _phrase_counts(longest: int, frequent_pairs: np.ndarray):
-    """Counts of phrases of 2 to ``longest`` words whose pairs may all be frequent."""
+def triple_marks(ids: np.ndarray) -> np.ndarray:
+    """A number for each word and the two after it."""
+    marks = np.zeros(len(ids), np.int64)
+    if len(ids) > 2:
+        marks[:-2] = (windows(ids, 3) >> np.uint64(1)).astype(np.int64)
+    return marks
+
+
+def linked_words(words: Words, frequent_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word starts a pair that may be frequent, and whether the next word does so too."""
+    pairs = words.follows & may_be_listed(frequent_pairs, pair_marks(words.ids))
+    return pairs, pairs & np.append(pairs[1:], False)[: len(pairs)]
+
+
+def _triple_counts(frequent_pairs: np.ndarray, counters: int, least: int):
+    """Blocks of counters for runs of three words whose pairs may be frequent; each stops at ``least``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(counters, np.min_scalar_type(least))
+        for rows, texts in text_slices(batches, SLICE):
+            words = Words(rows, texts)
+            places, n = np.unique(triple_marks(words.ids)[linked_words(words, frequent_pairs)[1]] % counters, return_counts=True)
+            counts[places] = np.minimum(counts[places] + n, least)
+        for part, block in enumerate(counts.reshape(-1, BLOCK)):
+            if block.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block.tobytes()], pa.binary())], ["part", "counts"])
+
+    return run
+
+
+def _frequent_bits(least: int):
+    """One bit for each counter of a block that reaches ``least`` over all tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.min_scalar_type(least))
+            part = batch.column("part")[:1]
+        bits = np.packbits(total >= least, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_arrays([part, pa.array([bits], pa.binary())], ["part", "bits"])
+
+    return run
+
+
+def triple_table(docs: DataFrame, frequent_pairs: np.ndarray, total: int, least: int) -> np.ndarray:
+    """A bit table of the runs of three words that may occur ``least`` times.
+
+    Runs that share a counter with a frequent one pass too and are counted in
+    vain. Tasks send counters, not the runs, most of which occur only once.
+    """
+    counters = min(COUNTERS, max(BLOCK, 1 << (total // WORDS_PER_COUNTER).bit_length()))
+    blocks = docs.mapInArrow(_triple_counts(frequent_pairs, counters, least), "part bigint, counts binary")
+    table = np.zeros((counters // BLOCK, BLOCK // 8), np.uint8)
+    for row in blocks.groupBy("part").applyInArrow(_frequent_bits(least), "part bigint, bits binary").collect():  # at most COUNTERS bits
+        table[row.part] = np.frombuffer(row.bits, np.uint8)
+    return table.ravel()
+
+
+def _phrase_counts(longest: int, frequent_pairs: np.ndarray, frequent_triples: np.ndarray = ALL_LISTED):
+    """Counts of phrases of 2 to ``longest`` words whose runs of two and three words may all be frequent."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
         for rows, texts in text_slices(batches, SLICE):
             words = Words(rows, texts)
-            linked = words.follows & may_be_listed(frequent_pairs, pair_marks(words.ids))
+            pairs, triples = linked_words(words, frequent_pairs)
+            triples &= may_be_listed(frequent_triples, triple_marks(words.ids))
             # A phrase is numbered by its first words' number and its last word, as a node below its parent.
             number = coded(words.ids)[0]
             nodes, at = number, np.arange(len(number))
             for width in range(2, longest + 1):
-                stay = linked[at + width - 2]
+                stay = pairs[at] if width == 2 else triples[at + width - 3]
                 at, nodes = at[stay], nodes[stay]
                 if not len(at):
                     break
@@ -229,7 +295,12 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     pairs = docs.mapInArrow(_pair_counts(bit_table(words, high)), "mark bigint, n bigint")
     # Tasks have counted their marks already, so they are dealt without another count before the shuffle.
     pairs = pairs.repartition("mark").groupBy("mark").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    runs = docs.mapInArrow(_phrase_counts(longest, bit_table(pairs, F.col("mark"))), "phrase binary, n bigint")
+    frequent_pairs = bit_table(pairs, F.col("mark"))
+    words_in_all = totals.agg(F.sum("total")).first()[0] or 0
+    # Each task writes its counters, and every frequent phrase it meets, once; with a task for each core, more text adds no copies.
+    dealt = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    triples = triple_table(dealt, frequent_pairs, words_in_all, least) if longest > 2 else ALL_LISTED
+    runs = dealt.mapInArrow(_phrase_counts(longest, frequent_pairs, triples), "phrase binary, n bigint")
     phrases = written_once(merged(runs, least), "frequent-phrases")
 
     inner = F.array(F.expr(f"substring(phrase, 1, length(phrase) - {ID})"), F.expr(f"substring(phrase, {ID + 1})"))

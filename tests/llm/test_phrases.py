@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import PLACES
-from quarry.llm.phrases import PhraseTrie, _pair_counts, _phrase_counts, collocations, cut_score
+from quarry.llm.phrases import PhraseTrie, _pair_counts, _phrase_counts, collocations, cut_score, triple_table
 
 
 def plain_collocations(rows, least, longest, best, share=100):
@@ -94,6 +94,20 @@ def test_only_phrases_of_frequent_pairs_leave_a_task():
     assert sorted((len(phrase) // 8, n) for phrase, n in zip(*(column.to_pylist() for column in run.columns))) == [(2, 9), (2, 9), (3, 9)]
 
 
+def test_rare_runs_of_frequent_pairs_stay_in_their_task(spark):
+    # Each pair of neighbours occurs 30 times or more, but only "x y z" does so with a third word.
+    texts = [f"a{i} b c{j}" for i in range(30) for j in range(30)] + ["x y z"] * 30 + ["x y. z"]
+    docs = spark.createDataFrame([(text, "de") for text in texts], "text string, lang string").repartition(4)
+    every_pair = np.full(PLACES // 8, 255, np.uint8)
+    for least, expected in ((30, [(3, 30)]), (31, []), (300, [])):
+        triples = triple_table(docs, every_pair, 3 * len(texts), least)
+        batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["de"] * len(texts))], ["text", "lang"])
+        (run,) = _phrase_counts(5, every_pair, triples)([batch])
+        found = [(len(phrase) // 8, n) for phrase, n in zip(*(column.to_pylist() for column in run.columns))]
+        assert [row for row in found if row[0] > 2] == expected
+        assert len([row for row in found if row[0] == 2]) == 62
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     a, n, l, r = 9_007_199_254_741, 9_223_372_036_854_775_807, 9_007_199_254_993, 90_071_992_547_409_931
     row = spark.createDataFrame([(a, n, l, r)], "a bigint, n bigint, l bigint, r bigint").select(cut_score(*map(F.col, "anlr"))).first()
